@@ -21,12 +21,9 @@ def index_duplicate_docs(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("docs"),
             F.array_sort(F.collect_list("doc_id")).alias("doc_ids"),
-            (
-                (F.count_distinct(F.col("polarity")) <= 1)
-                & (F.count_distinct(F.col("subjectivity")) <= 1)
-                & (F.count_if(F.col("polarity").isNull()).isin(0, F.count(F.lit(1))))
-                & (F.count_if(F.col("subjectivity").isNull()).isin(0, F.count(F.lit(1))))
-            ).alias("scores_agree"),
+            F.min(F.struct("polarity", "subjectivity"))
+            .eqNullSafe(F.max(F.struct("polarity", "subjectivity")))
+            .alias("scores_agree"),
         )
         .where(F.col("docs") >= 2)
     )
