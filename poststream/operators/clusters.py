@@ -11,6 +11,7 @@ aggregation.  No group is ever gathered into one task.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -24,6 +25,8 @@ from poststream.operators.common import bounded_broadcast
 from poststream.schemas import POSITION
 from poststream.session import checkpoint_root
 
+_log = logging.getLogger(__name__)
+
 K = 3
 SEED = 1
 MAX_LLOYD_STEPS = 100
@@ -99,12 +102,13 @@ def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = (), max_st
     group = list(group)
     checkpoint_root(points.sparkSession)
     means = seeds.select(*group, "label", "center")
-    for _ in range(max_steps):
+    for step in range(max_steps):
         labelled = assign(points, _center_table(means, group), group)
         new = cluster_means(labelled, group).checkpoint()
         if _moved(means, new, group) == 0:
             means = new
             break
+        _log.debug("lloyd step %d moved centres", step)
         means = new.select(*group, "label", "center")
     labelled = assign(points, _center_table(means.select(*group, "label", "center"), group), group)
     final = cluster_means(labelled, group).checkpoint()
@@ -117,7 +121,9 @@ def spark_kmeans_seeds(points: DataFrame, group_value=0, k: int = K, seed: int =
     The result carries the constant group column ``_all`` used by ``lloyd``.
     """
     vec = points.select(array_to_vector("features").alias("v"))
-    model = KMeans(featuresCol="v", k=k, seed=seed).fit(vec)
+    # Run Spark's own Lloyd loop to convergence (tol 0): the fixed-point check
+    # in ``lloyd`` then usually confirms the fit in one pass.
+    model = KMeans(featuresCol="v", k=k, seed=seed, maxIter=MAX_LLOYD_STEPS, tol=0.0).fit(vec)
     rows = [(group_value, i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     return points.sparkSession.createDataFrame(rows, "_all int, label int, center array<double>")
 

@@ -44,6 +44,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     return lines.withColumn(
         "env",
         F.struct(
+            F.coalesce(F.col("body").rlike(r"(?U)\A\s*\z"), F.lit(True)).alias("blank"),
             F.coalesce(is_object, F.lit(False)).alias("is_object"),
             data.isNotNull().alias("has_data"),
             F.coalesce(F.map_contains_key(data, F.lit("text")), F.lit(False)).alias("has_text"),
@@ -75,7 +76,7 @@ def posts(parsed: DataFrame) -> DataFrame:
 
 def quarantine_reason(parsed: DataFrame) -> DataFrame:
     """Add ``reason``: the first check a line fails, or null when it is usable."""
-    return parsed.withColumn("reason", quarantine_reason_column(F.col("env"), F.col("body")))
+    return parsed.withColumn("reason", quarantine_reason_column(F.col("env")))
 
 
 def occurrences(parsed: DataFrame, watched: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def occurrences(parsed: DataFrame, watched: DataFrame) -> DataFrame:
 def route(parsed: DataFrame, watched: DataFrame) -> DataFrame:
     """Keyed log messages: one per watched-hashtag occurrence of a usable line."""
     e = F.col("env")
-    usable = parsed.where(quarantine_reason_column(e, F.col("body")).isNull())
+    usable = parsed.where(quarantine_reason_column(e).isNull())
     rows = usable.select(
         *LINE, "received_at", e["text"].alias("text"), e["created_at"].alias("created_at"), F.inline(e["tags"])
     ).withColumn("tag_lower", tags.fold_tag(F.col("tag")))
@@ -114,9 +115,10 @@ def route(parsed: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason_column(e: Column, body: Column) -> Column:
+def quarantine_reason_column(e: Column) -> Column:
+    """First failed check of a parsed line, or null when the router can use it."""
     return (
-        F.when(body.rlike(r"(?U)\A\s*\z"), "blank")
+        F.when(e["blank"], "blank")
         .when(~e["is_object"], "bad_json")
         .when(~e["has_data"], "no_data")
         .when(~e["has_text"], "no_text")

@@ -160,9 +160,13 @@ def opinion_hits(toks: Column, lex: LexiconMaps) -> Column:
     return F.transform(F.filter(indexed, lambda x: x["t"].isin(*terms)), score)
 
 
-def score_columns(word: Column, lex: LexiconMaps) -> dict[str, Column]:
-    """polarity, polarity_score and subjectivity of ``word`` (lookup plan)."""
-    hits = opinion_hits(text.tokens(word), lex)
+def score_columns(toks: Column, lex: LexiconMaps) -> dict[str, Column]:
+    """polarity, polarity_score and subjectivity from a token array column.
+
+    ``toks`` must be a column reference (materialized tokens), not the token
+    expression itself: the lambdas index into it for every opinion hit.
+    """
+    hits = opinion_hits(toks, lex)
     zero = F.lit(0).cast("bigint")
     acc = F.aggregate(
         hits,
@@ -173,8 +177,9 @@ def score_columns(word: Column, lex: LexiconMaps) -> dict[str, Column]:
 
 
 def score_by_lookup(df: DataFrame, lex: LexiconMaps, word_col: str = "word") -> DataFrame:
-    scored = df.withColumn("_s", F.struct(*[c.alias(k) for k, c in score_columns(F.col(word_col), lex).items()]))
-    return scored.withColumns({k: F.col("_s")[k] for k in ("polarity", "polarity_score", "subjectivity")}).drop("_s")
+    with_tokens = df.withColumn("_toks", text.tokens(F.col(word_col)))
+    scored = with_tokens.withColumn("_s", F.struct(*[c.alias(k) for k, c in score_columns(F.col("_toks"), lex).items()]))
+    return scored.withColumns({k: F.col("_s")[k] for k in ("polarity", "polarity_score", "subjectivity")}).drop("_s", "_toks")
 
 
 def score_by_join(df: DataFrame, lexicon: DataFrame, key: Sequence[str], word_col: str = "word") -> DataFrame:

@@ -173,3 +173,20 @@ def kmeans_assign_new(spark: SparkSession, data_dir: str, cutoff: str = "2026-05
     table = clusters._center_table(means.select(*GLOBAL, "label", "center"), GLOBAL)
     assigned = clusters.assign(after.withColumn("_all", F.lit(0)), table, GLOBAL)
     return assigned.select(*POSITION, F.col("label").cast("int"), "distance")
+
+
+def embed_messages(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
+    """Each cleaned message text as a 384-wide vector, embedded in batches."""
+    from poststream.operators import embedding
+
+    return embedding.embed(clean_text_only(spark, data_dir), make_predict_fn=make_predict_fn).select(
+        *POSITION, "word", "features"
+    )
+
+
+def cluster_pass_text(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
+    """One clustering pass from message text: clean, embed, 3-means, 2-D PCA."""
+    vecs = embed_messages(spark, data_dir, make_predict_fn).select(
+        *POSITION, F.col("features").cast("array<double>").alias("features")
+    )
+    return cluster_points(vecs)

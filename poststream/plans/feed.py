@@ -12,8 +12,15 @@ from poststream.schemas import LINE, POSITION
 from poststream.sources import tables
 
 
-def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.parse_envelopes(feed.distinct_lines(tables.feed_lines(spark, data_dir)))
+def parsed_lines(spark: SparkSession, data_dir: str, with_body: bool = False) -> DataFrame:
+    """Distinct landed lines with their parsed envelope ``env``.
+
+    Bodies are parsed map-side, once per stored row; the distinct then runs on
+    the parsed columns (and the raw body only when a job needs it).
+    """
+    parsed = feed.parse_envelopes(tables.feed_lines(spark, data_dir))
+    cols = [*LINE, "received_at", "env"] + (["body"] if with_body else [])
+    return parsed.select(*cols).distinct()
 
 
 def watched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +38,7 @@ def parse_feed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the router cannot use, each with the first failed check."""
-    q = feed.quarantine_reason(parsed_lines(spark, data_dir))
+    q = feed.quarantine_reason(parsed_lines(spark, data_dir, with_body=True))
     return q.where(F.col("reason").isNotNull()).select(*LINE, "reason", "body")
 
 
@@ -103,7 +110,7 @@ def feed_daily_tag_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts the feed delivered on two or more lines."""
-    parsed = parsed_lines(spark, data_dir).where(F.col("env.has_data") & F.col("env.post_id").isNotNull())
+    parsed = parsed_lines(spark, data_dir, with_body=True).where(F.col("env.has_data") & F.col("env.post_id").isNotNull())
     return (
         parsed.groupBy(F.col("env.post_id").alias("post_id"))
         .agg(

@@ -12,9 +12,13 @@ from poststream.sources import tables
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct log positions, decoded (internal frame, keeps ``log_time``)."""
-    log = logops.distinct_positions(tables.message_log(spark, data_dir), "key", "value", "timestamp")
-    return logops.decode(log)
+    """Distinct log positions, decoded (internal frame, keeps ``log_time``).
+
+    Payloads are parsed map-side, once per stored row, and the distinct runs
+    on the decoded columns; filters that later queries add are pushed below
+    the distinct without parsing anything twice.
+    """
+    return logops.decode(tables.message_log(spark, data_dir)).distinct()
 
 
 def decode_log_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +28,8 @@ def decode_log_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages failing validation, each with the first failed check."""
-    log = logops.distinct_positions(tables.message_log(spark, data_dir), "key", "value")
-    return logops.quarantine_reason(log).where(F.col("reason").isNotNull()).select(*POSITION, "reason")
+    checked = logops.quarantine_reason(tables.message_log(spark, data_dir))
+    return checked.where(F.col("reason").isNotNull()).select(*POSITION, "reason").distinct()
 
 
 def clean_keyed_frame(spark: SparkSession, data_dir: str) -> DataFrame:
