@@ -11,9 +11,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text to parse; they are worth spreading when stored
+# in fewer splits than the session can run at once.
+PARSED_TABLES = {"feed_lines", "message_log", "post_vectors", "index_docs"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan stored in fewer splits than the cluster runs at once.
+
+    A table in few splits is small by construction (splits are capped at
+    ``spark.sql.files.maxPartitionBytes``), so one round-robin shuffle is
+    cheap and lets JSON parsing and regex work use every core.  Large tables
+    already have enough splits and are left untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema (no inference)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def feed_lines(spark, data_dir):
