@@ -15,12 +15,13 @@ from poststream.sources import tables
 def parsed_lines(spark: SparkSession, data_dir: str, with_body: bool = False) -> DataFrame:
     """Distinct landed lines with their parsed envelope ``env``.
 
-    Bodies are parsed map-side, once per stored row; the distinct then runs on
-    the parsed columns (and the raw body only when a job needs it).
+    Bodies are parsed map-side, once per stored row; copies are then removed
+    by line, which keeps later filters above the deduplication so nothing is
+    parsed twice.  The raw body is carried only when a job needs it.
     """
     parsed = feed.parse_envelopes(tables.feed_lines(spark, data_dir))
     cols = [*LINE, "received_at", "env"] + (["body"] if with_body else [])
-    return parsed.select(*cols).distinct()
+    return parsed.select(*cols).dropDuplicates(LINE)
 
 
 def watched(spark: SparkSession, data_dir: str) -> DataFrame:

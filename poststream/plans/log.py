@@ -14,11 +14,13 @@ from poststream.sources import tables
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct log positions, decoded (internal frame, keeps ``log_time``).
 
-    Payloads are parsed map-side, once per stored row, and the distinct runs
-    on the decoded columns; filters that later queries add are pushed below
-    the distinct without parsing anything twice.
+    Payloads are parsed map-side, once per stored row, and copies are then
+    removed by position.  Deduplicating by position (rather than a distinct
+    over every decoded column) keeps later filters above the deduplication,
+    so no payload is parsed twice, and leaves the rows hash-partitioned by
+    position for later joins on it.
     """
-    return logops.decode(tables.message_log(spark, data_dir)).distinct()
+    return logops.decode(tables.message_log(spark, data_dir)).dropDuplicates(POSITION)
 
 
 def decode_log_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
