@@ -106,13 +106,55 @@ def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = (), max_st
         labelled = assign(points, _center_table(means, group), group)
         new = cluster_means(labelled, group).checkpoint()
         if _moved(means, new, group) == 0:
-            means = new
-            break
+            # The labels were assigned with ``means`` and their own means
+            # did not move: this is the fixed point.
+            return labelled, new
         _log.debug("lloyd step %d moved centres", step)
         means = new.select(*group, "label", "center")
-    labelled = assign(points, _center_table(means.select(*group, "label", "center"), group), group)
-    final = cluster_means(labelled, group).checkpoint()
-    return labelled, final
+    labelled = assign(points, _center_table(means, group), group)
+    return labelled, cluster_means(labelled, group).checkpoint()
+
+
+def fit_converged(points: DataFrame, k: int = K, seed: int = SEED):
+    """One global fit: Spark ML k-means, confirmed or refined to a fixed point.
+
+    Spark's Lloyd loop runs to convergence (tol 0), so its own predictions
+    are usually final: one pass computes the means of the predicted clusters
+    and, when they equal the model's centres, the JVM-side ``transform``
+    labels are returned as they are.  Otherwise ``lloyd`` refines further.
+    Returns ``(labelled points, means)`` with means carrying ``_all``.
+    """
+    checkpoint_root(points.sparkSession)
+    model = KMeans(featuresCol="_v", k=k, seed=seed, maxIter=MAX_LLOYD_STEPS, tol=0.0).fit(
+        points.select(array_to_vector("features").alias("_v"))
+    )
+    centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    labelled = (
+        model.setFeaturesCol("_v").setPredictionCol("label")
+        .transform(points.withColumn("_v", array_to_vector("features")))
+        .drop("_v")
+        .withColumn("label", F.col("label").cast("int"))
+    )
+    means = cluster_means(labelled, GLOBAL_GROUP).checkpoint()
+    got = {r.label: r.center for r in means.select("label", "center").collect()}
+    if len(got) == k and all(
+        max(abs(a - b) for a, b in zip(got[i], centers[i])) <= CENTER_TOLERANCE * max(1.0, max(map(abs, centers[i])))
+        for i in range(k)
+    ):
+        return labelled, means
+    seeds = points.sparkSession.createDataFrame([(0, i, c) for i, c in enumerate(centers)], "_all int, label int, center array<double>")
+    return lloyd(points, seeds, GLOBAL_GROUP)
+
+
+def with_distance(labelled: DataFrame, means: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``distance``: Euclidean distance of each row to its own cluster mean."""
+    own = bounded_broadcast(means.select(*group, "label", F.col("center").alias("_c")))
+    return labelled.join(own, [*group, "label"]).withColumn(
+        "distance", F.sqrt(squared_distance(F.col("features"), F.col("_c")))
+    ).drop("_c")
+
+
+GLOBAL_GROUP = ["_all"]
 
 
 def spark_kmeans_seeds(points: DataFrame, group_value=0, k: int = K, seed: int = SEED) -> DataFrame:

@@ -83,6 +83,26 @@ def sentence_encoder(model_name: str = "paraphrase-MiniLM-L6-v2") -> Callable:
 
 
 def embed(df: DataFrame, word_col: str = "word", make_predict_fn: Callable | None = None, width: int = WIDTH) -> DataFrame:
-    """Add ``features`` from the given encoder (feature hashing by default)."""
+    """Add ``features`` from the given encoder (feature hashing by default).
+
+    Runs as ``mapInArrow``: each Arrow batch of text goes to the encoder as a
+    list and the resulting ``n x width`` block goes back as one Arrow list
+    column built from the flat buffer, without per-value Python objects.
+    The encoder is built once per task.
+    """
     factory = make_predict_fn or hashing_encoder(width)
-    return df.withColumn("features", model_features(F.col(word_col), factory, width))
+    out_schema = T.StructType(df.schema.fields + [T.StructField("features", T.ArrayType(T.FloatType()))])
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        encode = factory()
+        for b in batches:
+            texts = b.column(word_col).to_pylist()
+            block = np.asarray(encode(texts), dtype=np.float32).reshape(len(texts), width)
+            offsets = pa.array(np.arange(0, (len(texts) + 1) * width, width, dtype=np.int32))
+            feats = pa.ListArray.from_arrays(offsets, pa.array(block.reshape(-1)))
+            yield pa.RecordBatch.from_arrays(b.columns + [feats], names=b.schema.names + ["features"])
+
+    return df.mapInArrow(run, out_schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poststream.functions.payload import utf8_text
 from poststream.operators import clusters
-from poststream.operators.common import top_n
+from poststream.operators.common import bounded_broadcast, top_n
 from poststream.plans.log import clean_text_only
 from poststream.schemas import POSITION
 from poststream.sources import tables
@@ -35,9 +35,7 @@ def fit_global(points: DataFrame):
     points = points.withColumn("_all", F.lit(0)).persist()
     if not clusters.has_distinct(points, clusters.K):
         return None
-    seeds = clusters.spark_kmeans_seeds(points)
-    labelled, means = clusters.lloyd(points, seeds, GLOBAL)
-    return labelled, means
+    return clusters.fit_converged(points)
 
 
 def cluster_points(points: DataFrame) -> DataFrame:
@@ -93,7 +91,9 @@ def cluster_each_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate 3-means fit per ready hashtag, all fitted together."""
     ready = snapshot_readiness(spark, data_dir).where(F.col("ready") & F.col("Hashtag").isNotNull()).select("Hashtag")
     v = _vectors_with_tags(spark, data_dir).where(F.col("features").isNotNull())
-    points = v.join(ready, "Hashtag", "left_semi").select("Hashtag", *POSITION, F.col("features").cast("array<double>").alias("features"))
+    # ``ready`` has one row per hashtag: broadcasting it keeps a hot hashtag's
+    # vectors from being shuffled to one task.
+    points = v.join(bounded_broadcast(ready), "Hashtag", "left_semi").select("Hashtag", *POSITION, F.col("features").cast("array<double>").alias("features"))
     points = points.persist()
     seeds = clusters.farthest_point_seeds(points, ["Hashtag"])
     labelled, _ = clusters.lloyd(points, seeds, ["Hashtag"])
@@ -127,10 +127,11 @@ def cluster_representatives(spark: SparkSession, data_dir: str, n: int = 5) -> D
     fit = fit_global(selected_vectors(spark, data_dir))
     if fit is None:
         return spark.createDataFrame([], "label int, rank int, topic string, partition int, offset bigint, word string, distance double")
-    labelled, _ = fit
+    labelled, means = fit
+    labelled = clusters.with_distance(labelled, means, GLOBAL)
     ranked = top_n(labelled, ["label"], [F.col("distance"), *[F.col(c) for c in POSITION]], n)
     words = clean_text_only(spark, data_dir)
-    return ranked.join(words, POSITION, "left").select(
+    return bounded_broadcast(ranked).join(words, POSITION, "left").select(
         F.col("label").cast("int"), F.col("rank").cast("int"), *POSITION, "word", "distance"
     )
 

@@ -23,10 +23,17 @@ def doc_id(topic, partition, offset):
     return F.concat_ws("-", topic, partition.cast("string"), offset.cast("string"))
 
 
-def score_batch(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Decode, clean and score one batch of log rows into index documents."""
+def score_batch(batch: DataFrame, lexicon: DataFrame, lex: sentiment.LexiconMaps | None = None) -> DataFrame:
+    """Decode, clean and score one batch of log rows into index documents.
+
+    ``lex`` is the lexicon already collected (when small enough); otherwise
+    the join plan runs against ``lexicon``.
+    """
     cleaned = logops.clean_keyed(logops.decode(batch))
-    scored = sentiment.score(cleaned, lexicon, POSITION)
+    if lex is not None:
+        scored = sentiment.score_by_lookup(cleaned, lex)
+    else:
+        scored = sentiment.score_by_join(cleaned, lexicon, POSITION)
     return scored.select(doc_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"), *DOC_COLUMNS[1:])
 
 
@@ -42,10 +49,11 @@ def start_scoring(
 ) -> StreamingQuery:
     """Start the scoring stream into the index at ``index_path`` (or Elasticsearch)."""
     lexicon = lexicon.cache()
+    lex = sentiment.collect_lexicon(lexicon)
     positions = log_stream.select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        docs = score_batch(batch, lexicon)
+        docs = score_batch(batch, lexicon, lex)
         if elasticsearch:
             index_sink.write_batch_elasticsearch(docs, elasticsearch)
         else:

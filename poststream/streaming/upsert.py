@@ -58,11 +58,16 @@ def start_daily_upsert(
     spark: SparkSession, log_stream: DataFrame, lexicon: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     lexicon = lexicon.cache()
+    lex = sentiment.collect_lexicon(lexicon)
     positions = log_stream.select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        scored = sentiment.score(logops.clean_keyed(logops.decode(batch)), lexicon, POSITION)
+        cleaned = logops.clean_keyed(logops.decode(batch))
+        if lex is not None:
+            scored = sentiment.score_by_lookup(cleaned, lex)
+        else:
+            scored = sentiment.score_by_join(cleaned, lexicon, POSITION)
         delta = daily_sums(scored)
         merged = merge(read_version(s, table, batch_id - 1), delta)
         merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={batch_id}")
