@@ -130,8 +130,10 @@ def cluster_representatives(spark: SparkSession, data_dir: str, n: int = 5) -> D
     labelled, means = fit
     labelled = clusters.with_distance(labelled, means, GLOBAL)
     ranked = top_n(labelled, ["label"], [F.col("distance"), *[F.col(c) for c in POSITION]], n)
-    words = clean_text_only(spark, data_dir)
-    return bounded_broadcast(ranked).join(words, POSITION, "left").select(
+    # Fetch the few chosen positions' words with the ranked rows as the
+    # broadcast build side, then attach them (both sides are small).
+    words = clean_text_only(spark, data_dir).join(bounded_broadcast(ranked.select(*POSITION)), POSITION)
+    return ranked.join(words, POSITION, "left").select(
         F.col("label").cast("int"), F.col("rank").cast("int"), *POSITION, "word", "distance"
     )
 
