@@ -223,3 +223,49 @@ def approx_top_tags(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
     occ = occurrence_frame(spark, data_dir)
     counts = occ.groupBy("tag_lower").agg(F.count(F.lit(1)).alias("occurrences_estimate"))
     return counts.orderBy(F.col("occurrences_estimate").desc(), F.col("tag_lower")).limit(n)
+
+
+def feed_lang_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language mix of posts under each watched hashtag.
+
+    Over watched hashtag occurrences with a post id: distinct posts per
+    (tag_lower, lang) -- lang as the envelope states it, null kept -- and
+    their share of the tag's distinct posts.
+    """
+    occ = occurrence_frame(spark, data_dir).where(F.col("watched") & F.col("post_id").isNotNull())
+    langs = parse_feed_envelopes(spark, data_dir).where(F.col("post_id").isNotNull()).select(*LINE, "lang")
+    tagged = occ.select(*LINE, "tag_lower", "post_id").join(langs, LINE)
+    per = tagged.select("tag_lower", "lang", "post_id").distinct().groupBy("tag_lower", "lang").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    totals = occ.groupBy("tag_lower").agg(F.count_distinct("post_id").alias("tag_posts"))
+    return per.join(totals, "tag_lower").select(
+        "tag_lower", "lang", "posts", (F.col("posts") / F.col("tag_posts")).alias("share")
+    )
+
+
+def routing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the router should have published versus those in the log.
+
+    Per watched tag and UTC day: ``routed`` counts the messages the routing
+    rule makes from the landed feed (dated by landing time), ``logged`` the
+    distinct log positions whose key is that tag (dated by log time), and
+    ``difference`` is logged minus routed.  Days missing on either side
+    count 0.
+    """
+    from poststream.functions.payload import utf8_text
+
+    routed = feed.route(parsed_lines(spark, data_dir), watched(spark, data_dir)).groupBy(
+        utf8_text(F.col("key")).alias("tag"), times.utc_date(F.col("received_at")).alias("day")
+    ).agg(F.count(F.lit(1)).alias("routed"))
+    tags = watched(spark, data_dir)
+    log = tables.message_log(spark, data_dir).select(*POSITION, "key", "timestamp").dropDuplicates(POSITION)
+    logged = (
+        log.select(utf8_text(F.col("key")).alias("tag"), times.utc_date(F.col("timestamp")).alias("day"))
+        .join(bounded_broadcast(tags), "tag", "left_semi")
+        .groupBy("tag", "day")
+        .agg(F.count(F.lit(1)).alias("logged"))
+    )
+    both = routed.join(logged, ["tag", "day"], "full_outer")
+    r, l = F.coalesce("routed", F.lit(0).cast("bigint")), F.coalesce("logged", F.lit(0).cast("bigint"))
+    return both.select("tag", "day", r.alias("routed"), l.alias("logged"), (l - r).alias("difference"))

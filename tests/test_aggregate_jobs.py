@@ -340,3 +340,36 @@ def test_vector_reports(spark, d):
     got = {r.Hashtag: (r.vectors, r.distinct_vectors, r.ready) for r in clusters.snapshot_readiness(spark, d).collect()}
     assert got == {k: (v[0], len(v[1]), len(v[1]) >= 3) for k, v in ready.items()}
     del np
+
+
+def test_feed_lang_mix(spark, d):
+    langs = {k: p["data"].get("lang") for k, p in model.posts(d).items()}
+    per = defaultdict(set)
+    tag_posts = defaultdict(set)
+    for o in model.occurrences(d):
+        if o["watched"] and o["post_id"] is not None:
+            per[(o["tag_lower"], langs[o["line"]])].add(o["post_id"])
+            tag_posts[o["tag_lower"]].add(o["post_id"])
+    got = {(r.tag_lower, r.lang): (r.posts, r.share) for r in feed.feed_lang_mix(spark, d).collect()}
+    assert got.keys() == per.keys()
+    for k, ps in per.items():
+        assert got[k][0] == len(ps) and brute.close(got[k][1], len(ps) / len(tag_posts[k[0]]))
+
+
+def test_routing_reconciliation(spark, d):
+    w = model.watched(d)
+    routed = Counter()
+    for k, p in model.posts(d).items():
+        if p["reason"]:
+            continue
+        for _, tag in p["tags"]:
+            if tag.lower() in w:
+                routed[(tag.lower(), p["received_at"].date())] += 1
+    logged = Counter()
+    for pos, r in model.log(d).items():
+        tag = brute.decode_key(r["key"])
+        if tag in w:
+            logged[(tag, r["timestamp"].astimezone(brute.timezone.utc).date())] += 1
+    got = {(r.tag, r.day): (r.routed, r.logged, r.difference) for r in feed.routing_reconciliation(spark, d).collect()}
+    keys = set(routed) | set(logged)
+    assert got == {k: (routed[k], logged[k], logged[k] - routed[k]) for k in keys}
