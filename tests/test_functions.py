@@ -117,5 +117,5 @@ def test_watch_tag_normalization(spark):
 
 
 def test_blank_words(spark):
-    df = spark.createDataFrame([("",), (" \t\n\r\f\x0b",), (" ",), (" a ",)], "w string")
+    df = spark.createDataFrame([("",), (" \t\n\r\f\x0b",), ("\u00a0",), (" a ",)], "w string")
     assert [r.b for r in df.select(text.is_blank(F.col("w")).alias("b")).collect()] == [True, True, False, False]
