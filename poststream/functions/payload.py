@@ -19,14 +19,18 @@ def is_utf8(c: Column) -> Column:
     return F.is_valid_utf8(c.cast("string"))
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse a message payload into ``struct<text, timestamp, ok>``.
+def payload_struct(text: Column) -> Column:
+    """Raw parse of a payload: ``struct<text, timestamp, _corrupt>``."""
+    return F.from_json(text, schemas.PAYLOAD + ", _corrupt STRING", _CORRUPT)
+
+
+def payload_fields(p: Column) -> Column:
+    """``struct<text, timestamp, ok>`` from a parsed payload column.
 
     Field names match exactly.  A JSON string is taken as is; numbers,
     booleans, objects and arrays keep their compact JSON text.  Invalid JSON or
     a payload that is not an object gives null fields and ``ok`` false.
     """
-    p = F.from_json(text, schemas.PAYLOAD + ", _corrupt STRING", _CORRUPT)
     ok = p.isNotNull() & p["_corrupt"].isNull()
     return F.struct(
         F.when(ok, p["text"]).alias("text"),
@@ -35,6 +39,11 @@ def parse_payload(text: Column) -> Column:
     )
 
 
+def parse_payload(text: Column) -> Column:
+    """``payload_fields(payload_struct(text))`` as one expression."""
+    return payload_fields(payload_struct(text))
+
+
 def encode_payload(text: Column, timestamp: Column) -> Column:
     """UTF-8 JSON object with exactly the fields text and timestamp, nulls kept."""
     doc = F.to_json(F.struct(text.alias("text"), timestamp.alias("timestamp")), {"ignoreNullFields": "false"})

@@ -39,3 +39,15 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
 def sorted_distinct(c: Column) -> Column:
     """Distinct values of an aggregated column, sorted by code point."""
     return F.array_sort(F.collect_set(c))
+
+
+def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``name`` = ``expr``, computed exactly once per row.
+
+    The column is produced by a one-row generator.  Catalyst copies ordinary
+    projected expressions into every filter it pushes below them and into
+    each conditional branch that reads them; for a JSON parse that means
+    parsing the same text several times.  Generator output is never copied,
+    so filters on it stay above the parse.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

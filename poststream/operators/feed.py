@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poststream import schemas
 from poststream.functions import payload, tags
-from poststream.operators.common import bounded_broadcast
+from poststream.operators.common import bounded_broadcast, evaluate_once
 from poststream.schemas import LINE
 
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
@@ -32,14 +32,18 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     (array of ``struct<pos, tag>``, null when hashtags is missing or not an
     array) plus typed post fields.
     """
-    p = F.from_json(F.col("body"), schemas.ENVELOPE, _CORRUPT)
+    # The parsed envelope and its data map get their own columns: the checks
+    # below read them in conditional branches, which would parse again.
+    lines = evaluate_once(lines, F.from_json(F.col("body"), schemas.ENVELOPE, _CORRUPT), "_p")
+    p = F.col("_p")
     corrupt = p["_corrupt"].isNotNull()
     # A corrupt record with parseable top-level keys is a valid object whose
     # data field is not an object; otherwise the body is not a JSON object.
     is_object = F.when(corrupt, F.json_object_keys(F.col("body")).isNotNull()).otherwise(p.isNotNull())
-    data = F.when(~corrupt, p["data"])
-    ent = F.from_json(data["entities"], schemas.ENTITIES)
-    entries = ent["hashtags"]
+    lines = lines.withColumn("_data", F.when(~corrupt, p["data"]))
+    data = F.col("_data")
+    lines = evaluate_once(lines, F.from_json(data["entities"], schemas.ENTITIES), "_ent")
+    entries = F.col("_ent")["hashtags"]
     indexed = F.transform(entries, lambda e, i: F.struct(i.alias("pos"), e["tag"].alias("tag")))
     return lines.withColumn(
         "env",
@@ -56,7 +60,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
             data["text"].alias("text"),
             F.filter(indexed, lambda x: x["tag"].isNotNull()).alias("tags"),
         ),
-    )
+    ).drop("_p", "_data", "_ent")
 
 
 def posts(parsed: DataFrame) -> DataFrame:

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poststream.functions import payload, text, times
+from poststream.operators.common import evaluate_once
 from poststream.schemas import POSITION
 
 
+def with_payload(log: DataFrame) -> DataFrame:
+    """Add ``_parsed`` (text, timestamp, ok), parsing each payload once."""
+    parsed = evaluate_once(log, payload.payload_struct(payload.utf8_text(F.col("value"))), "_raw")
+    return parsed.withColumn("_parsed", payload.payload_fields(F.col("_raw"))).drop("_raw")
+
+
 def distinct_positions(log: DataFrame, *cols: str) -> DataFrame:
     """One row per log position, keeping ``cols``.
 
@@ -21,7 +28,8 @@ def distinct_positions(log: DataFrame, *cols: str) -> DataFrame:
 
 def decode(log: DataFrame) -> DataFrame:
     """Hashtag, text and payload time of each message, with its log time."""
-    parsed = payload.parse_payload(payload.utf8_text(F.col("value")))
+    log = with_payload(log)
+    parsed = F.col("_parsed")
     return log.select(
         *POSITION,
         payload.utf8_text(F.col("key")).alias("Hashtag"),
@@ -32,9 +40,13 @@ def decode(log: DataFrame) -> DataFrame:
 
 
 def quarantine_reason(log: DataFrame) -> DataFrame:
-    """Add ``reason``: the first failed check of a message, or null."""
-    value_text = payload.utf8_text(F.col("value"))
-    parsed = payload.parse_payload(value_text)
+    """Add ``reason``: the first failed check of a message, or null.
+
+    The parsed payload gets its own column first: the checks read it in
+    several conditional branches, which would otherwise parse it again.
+    """
+    log = with_payload(log)
+    parsed = F.col("_parsed")
     key_text = F.col("key").cast("string")
     reason = (
         F.when(F.col("value").isNull(), "null_value")
@@ -44,7 +56,7 @@ def quarantine_reason(log: DataFrame) -> DataFrame:
         .when(F.col("key").isNull() | (F.length(F.col("key")) == 0), "no_key")
         .when(~F.is_valid_utf8(key_text), "bad_key")
     )
-    return log.withColumn("reason", reason)
+    return log.withColumn("reason", reason).drop("_parsed")
 
 
 def clean_keyed(decoded: DataFrame) -> DataFrame:

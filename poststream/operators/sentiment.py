@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poststream.functions import text
-from poststream.operators.common import bounded_broadcast
+from poststream.operators.common import bounded_broadcast, evaluate_once
 
 KINDS = ("opinion", "intensifier", "negator")
 TERM_FORM = r"\A[a-z]+('[a-z]+)?\z"
@@ -160,26 +160,29 @@ def opinion_hits(toks: Column, lex: LexiconMaps) -> Column:
     return F.transform(F.filter(indexed, lambda x: x["t"].isin(*terms)), score)
 
 
-def score_columns(toks: Column, lex: LexiconMaps) -> dict[str, Column]:
-    """polarity, polarity_score and subjectivity from a token array column.
+def score_sums(toks: Column, lex: LexiconMaps) -> Column:
+    """``struct<sp, ss, n>``: integer sums of p and s and the opinion count.
 
     ``toks`` must be a column reference (materialized tokens), not the token
     expression itself: the lambdas index into it for every opinion hit.
     """
     hits = opinion_hits(toks, lex)
     zero = F.lit(0).cast("bigint")
-    acc = F.aggregate(
+    return F.aggregate(
         hits,
         F.struct(zero.alias("sp"), zero.alias("ss"), zero.alias("n")),
         lambda a, h: F.struct((a["sp"] + h["p"]).alias("sp"), (a["ss"] + h["s"]).alias("ss"), (a["n"] + 1).alias("n")),
     )
-    return _finish(acc["sp"], acc["ss"], acc["n"])
 
 
 def score_by_lookup(df: DataFrame, lex: LexiconMaps, word_col: str = "word") -> DataFrame:
+    """Lookup plan.  Tokens and the integer sums each get their own column so
+    that the label and both scores, which read the sums in several
+    conditional branches, never evaluate the token pipeline twice."""
     with_tokens = df.withColumn("_toks", text.tokens(F.col(word_col)))
-    scored = with_tokens.withColumn("_s", F.struct(*[c.alias(k) for k, c in score_columns(F.col("_toks"), lex).items()]))
-    return scored.withColumns({k: F.col("_s")[k] for k in ("polarity", "polarity_score", "subjectivity")}).drop("_s", "_toks")
+    with_sums = with_tokens.withColumn("_sums", score_sums(F.col("_toks"), lex))
+    sums = F.col("_sums")
+    return with_sums.withColumns(_finish(sums["sp"], sums["ss"], sums["n"])).drop("_sums", "_toks")
 
 
 def score_by_join(df: DataFrame, lexicon: DataFrame, key: Sequence[str], word_col: str = "word") -> DataFrame:
@@ -194,9 +197,10 @@ def score_by_join(df: DataFrame, lexicon: DataFrame, key: Sequence[str], word_co
     negs = usable.where(F.col("kind") == "negator").select("term")
     neg1 = bounded_broadcast(negs.select(F.col("term").alias("p1"), F.lit(True).alias("neg1")))
     neg2 = bounded_broadcast(negs.select(F.col("term").alias("p2"), F.lit(True).alias("neg2")))
-    toks = text.tokens(F.col(word_col))
+    with_tokens = evaluate_once(df.select(*key, word_col), text.tokens(F.col(word_col)), "_toks")
+    toks = F.col("_toks")
     triples = F.transform(toks, lambda t, i: F.struct(t.alias("t"), F.get(toks, i - 1).alias("p1"), F.get(toks, i - 2).alias("p2")))
-    exploded = df.select(*key, F.inline(triples))
+    exploded = with_tokens.select(*key, F.inline(triples))
     hits = (
         exploded.join(ops, "t")
         .join(ints, "p1", "left")
