@@ -171,7 +171,7 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-def approx_distinct_texts_by_tag(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_texts_by_tag(spark: SparkSession, data_dir: str, rsd: float = 0.007) -> DataFrame:
     """Distinct cleaned texts per hashtag, estimated with HyperLogLog++."""
     c = clean_keyed_frame(spark, data_dir)
     return c.groupBy("Hashtag").agg(F.approx_count_distinct("word", rsd).cast("double").alias("texts_estimate"))
