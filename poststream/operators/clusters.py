@@ -157,19 +157,6 @@ def with_distance(labelled: DataFrame, means: DataFrame, group: Sequence[str]) -
 GLOBAL_GROUP = ["_all"]
 
 
-def spark_kmeans_seeds(points: DataFrame, group_value=0, k: int = K, seed: int = SEED) -> DataFrame:
-    """Initial centres of one global fit from Spark ML k-means (seed 1).
-
-    The result carries the constant group column ``_all`` used by ``lloyd``.
-    """
-    vec = points.select(array_to_vector("features").alias("v"))
-    # Run Spark's own Lloyd loop to convergence (tol 0): the fixed-point check
-    # in ``lloyd`` then usually confirms the fit in one pass.
-    model = KMeans(featuresCol="v", k=k, seed=seed, maxIter=MAX_LLOYD_STEPS, tol=0.0).fit(vec)
-    rows = [(group_value, i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-    return points.sparkSession.createDataFrame(rows, "_all int, label int, center array<double>")
-
-
 def farthest_point_seeds(points: DataFrame, group: Sequence[str], k: int = K) -> DataFrame:
     """k distinct starting centres per group, chosen without moving any group.
 

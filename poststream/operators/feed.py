@@ -14,11 +14,6 @@ _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 _INT64 = r"\A-?[0-9]+\z"
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); repeated rows are identical copies."""
-    return lines.select(*LINE, "received_at", "body").distinct()
-
-
 def _int64(c: Column) -> Column:
     return F.when(c.rlike(_INT64), c.try_cast("bigint"))
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poststream.functions.payload import utf8_text
-from poststream.operators import clusters
+from poststream.operators import clusters, embedding
 from poststream.operators.common import bounded_broadcast, top_n
 from poststream.plans.log import clean_text_only
+from poststream.plans.sentiment import sentiment_backfill
 from poststream.schemas import POSITION
 from poststream.sources import tables
 
@@ -110,8 +111,6 @@ def cluster_sizes_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message count, positive share and mean polarity of each cluster."""
-    from poststream.plans.sentiment import sentiment_backfill
-
     pts = cluster_pass_vectors(spark, data_dir).select(*POSITION, "label")
     s = sentiment_backfill(spark, data_dir).select(*POSITION, "polarity", "polarity_score")
     j = pts.join(s, POSITION)
@@ -180,8 +179,6 @@ def kmeans_assign_new(spark: SparkSession, data_dir: str, cutoff: str = "2026-05
 
 def embed_messages(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
     """Each cleaned message text as a 384-wide vector, embedded in batches."""
-    from poststream.operators import embedding
-
     return embedding.embed(clean_text_only(spark, data_dir), make_predict_fn=make_predict_fn).select(
         *POSITION, "word", "features"
     )

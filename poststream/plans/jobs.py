@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from poststream.plans import feed, index, log
+from poststream.plans.sentiment import lexicon_validation, sentiment_backfill
 from poststream.schemas import POSITION
 from poststream.sinks import tables as sink
 from poststream.sources import tables
@@ -22,8 +23,6 @@ def check_lexicon(spark: SparkSession, data_dir: str, strict: bool = False) -> i
     Logs a warning per broken row (they are ignored by the scorer); with
     ``strict`` it raises instead.  Returns the number of broken rows.
     """
-    from poststream.plans.sentiment import lexicon_validation
-
     bad = lexicon_validation(spark, data_dir).limit(1000).collect()
     for r in bad:
         _log.warning("lexicon row %r (%s) ignored: %s", r.term, r.kind, r.problem)
@@ -82,8 +81,6 @@ def resume_group(
 
 def score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment backfill preceded by the lexicon check."""
-    from poststream.plans.sentiment import sentiment_backfill
-
     check_lexicon(spark, data_dir)
     return sentiment_backfill(spark, data_dir)
 
