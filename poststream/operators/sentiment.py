@@ -178,7 +178,7 @@ def score_sums(toks: Column, lex: LexiconMaps) -> Column:
 def score_by_lookup(df: DataFrame, lex: LexiconMaps, word_col: str = "word") -> DataFrame:
     """Lookup plan.  Tokens and the integer sums each get their own column so
     that the label and both scores, which read the sums in several
-    conditional branches, never evaluate the token pipeline twice."""
+    conditional branches, never evaluate the token lookups twice."""
     with_tokens = df.withColumn("_toks", text.tokens(F.col(word_col)))
     with_sums = with_tokens.withColumn("_sums", score_sums(F.col("_toks"), lex))
     sums = F.col("_sums")

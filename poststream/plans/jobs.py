@@ -1,5 +1,5 @@
 """Jobs with side effects: each computes a result with the batch jobs and
-writes it where the pipeline expects it."""
+writes it where the downstream jobs and services read it."""
 
 from __future__ import annotations
 
