@@ -235,3 +235,38 @@ def unknown_token_occurrences(df: DataFrame, lexicon: DataFrame, word_col: str =
     toks = text.tokens(F.col(word_col))
     terms = bounded_broadcast(usable_lexicon(lexicon).select(F.col("term").alias("token")).distinct())
     return df.select(F.explode(toks).alias("token")).join(terms, "token", "left_anti")
+
+
+def score_with(df: DataFrame, make_scorer, word_col: str = "word") -> DataFrame:
+    """Score with a caller-supplied analyzer instead of the lexicon rules.
+
+    ``make_scorer()`` is called once per task and returns a function
+    ``text -> (polarity, subjectivity)`` (for example a wrapper around an
+    installed sentiment library).  Texts travel in Arrow batches; the label
+    follows the sign of the returned polarity, exactly zero being neutral.
+    """
+    from pyspark.sql import types as T
+
+    out = T.StructType(df.schema.fields + [
+        T.StructField("polarity", T.StringType()),
+        T.StructField("polarity_score", T.DoubleType()),
+        T.StructField("subjectivity", T.DoubleType()),
+    ])
+
+    def run(batches):
+        import pyarrow as pa
+
+        scorer = make_scorer()
+        for b in batches:
+            pols, subs, labels = [], [], []
+            for t in b.column(word_col).to_pylist():
+                if t is None:
+                    pols.append(None), subs.append(None), labels.append(None)
+                    continue
+                p, s = scorer(t)
+                pols.append(float(p)), subs.append(float(s))
+                labels.append("negative" if p < 0 else "neutral" if p == 0 else "positive")
+            cols = b.columns + [pa.array(labels, pa.string()), pa.array(pols, pa.float64()), pa.array(subs, pa.float64())]
+            yield pa.RecordBatch.from_arrays(cols, names=b.schema.names + ["polarity", "polarity_score", "subjectivity"])
+
+    return df.mapInArrow(run, out)

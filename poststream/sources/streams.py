@@ -46,3 +46,24 @@ def kafka_log_stream(
 
 def vector_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, path, schemas.POST_VECTORS, max_files_per_trigger=max_files_per_trigger)
+
+
+def kafka_log_snapshot(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    ending_offsets: str = "latest",
+    **options,
+) -> DataFrame:
+    """The message topic as a bounded table (batch read between two offsets)."""
+    r = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .option("endingOffsets", ending_offsets)
+    )
+    for k, v in options.items():
+        r = r.option(k, v)
+    return r.load()

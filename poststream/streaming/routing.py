@@ -36,11 +36,20 @@ def start_routing(
     processing_time: str | None = None,
     sink_format: str = "parquet",
     sink_options: dict | None = None,
+    output_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the routing query; refuses new progress against a used sink."""
+    """Start the routing query; refuses new progress against a used sink.
+
+    ``output_partitions`` optionally repartitions each micro-batch before the
+    sink (fewer, larger files); it is off by default so writing stays as
+    parallel as the input.
+    """
     if sink_format == "parquet":
         storage.guard_fresh_start(spark, checkpoint, sink)
-    w = routed_stream(lines, watched).writeStream.format(sink_format).option("checkpointLocation", checkpoint)
+    routed = routed_stream(lines, watched)
+    if output_partitions:
+        routed = routed.repartition(output_partitions)
+    w = routed.writeStream.format(sink_format).option("checkpointLocation", checkpoint)
     for k, v in (sink_options or {}).items():
         w = w.option(k, v)
     if sink_format == "parquet":

@@ -46,14 +46,21 @@ def start_scoring(
     available_now: bool = True,
     processing_time: str | None = None,
     elasticsearch: dict | None = None,
+    output_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the scoring stream into the index at ``index_path`` (or Elasticsearch)."""
+    """Start the scoring stream into the index at ``index_path`` (or Elasticsearch).
+
+    ``output_partitions`` optionally repartitions each batch's documents
+    before writing (off by default).
+    """
     lexicon = lexicon.cache()
     lex = sentiment.collect_lexicon(lexicon)
     positions = log_stream.select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         docs = score_batch(batch, lexicon, lex)
+        if output_partitions:
+            docs = docs.repartition(output_partitions)
         if elasticsearch:
             index_sink.write_batch_elasticsearch(docs, elasticsearch)
         else:

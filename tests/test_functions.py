@@ -119,3 +119,16 @@ def test_watch_tag_normalization(spark):
 def test_blank_words(spark):
     df = spark.createDataFrame([("",), (" \t\n\r\f\x0b",), ("\u00a0",), (" a ",)], "w string")
     assert [r.b for r in df.select(text.is_blank(F.col("w")).alias("b")).collect()] == [True, True, False, False]
+
+
+def test_caller_supplied_scorer(spark):
+    def make_scorer():
+        # a made-up analyzer for the test: +0.5 per "good", -0.5 per "bad"
+        def score(t):
+            words = t.lower().split()
+            return 0.5 * words.count("good") - 0.5 * words.count("bad"), 0.25
+        return score
+
+    df = spark.createDataFrame([(1, "good good"), (2, "good bad"), (3, "bad"), (4, None)], "i int, word string")
+    got = {r.i: (r.polarity, r.polarity_score, r.subjectivity) for r in sentiment.score_with(df, make_scorer).collect()}
+    assert got == {1: ("positive", 1.0, 0.25), 2: ("neutral", 0.0, 0.25), 3: ("negative", -0.5, 0.25), 4: (None, None, None)}

@@ -162,3 +162,20 @@ def test_recluster_skips_small_passes_and_covers_history(spark):
     assert sorted(snap) == [0, 1, 10, 11, 12, 13]
     assert snap[0] == snap[1] and snap[10] == snap[11] and snap[12] == snap[13]
     assert len({snap[0], snap[10], snap[12]}) == 3
+
+
+def test_elasticsearch_options_key_documents_by_id():
+    opts = index_sink.elasticsearch_options("posts", "es.example", 9200)
+    assert opts["es.mapping.id"] == "doc_id" and opts["es.write.operation"] == "upsert"
+    assert opts["es.resource"] == "posts" and opts["es.nodes.wan.only"] == "true" and opts["es.net.ssl"] == "false"
+
+
+def test_replayed_index_batch_replaces_itself(spark):
+    root = tempfile.mkdtemp(prefix="idx-")
+    docs = spark.createDataFrame([("t-0-1", "a", "w", "ts", "neutral", 0.0, 0.0)],
+                                 "doc_id string, Hashtag string, word string, timestamp string, polarity string, polarity_score double, subjectivity double")
+    index_sink.write_batch(docs, 0, root)
+    index_sink.write_batch(docs, 0, root)
+    index_sink.write_batch(docs.withColumn("polarity", docs.polarity.substr(1, 3)), 1, root)
+    rows = index_sink.read_index(spark, root).collect()
+    assert len(rows) == 1 and rows[0].polarity == "neu"
