@@ -62,23 +62,50 @@ def ingest_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select(*LINE, F.col("tag_pos").cast("int"), "key", "value")
 
 
+def _line_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tag occurrence of every post line, and one row with a
+    null tag for a post line without tags, each flagged ``watched``.
+
+    Lets per-post jobs count deliveries and watched tags from a single parse.
+    """
+    e = F.col("env")
+    lines = parsed_lines(spark, data_dir).where(e["has_data"])
+    rows = lines.select(
+        *LINE, "received_at", e["post_id"].alias("post_id"), e["lang"].alias("lang"),
+        feed.quarantine_reason_column(e).isNull().alias("usable"),
+        F.explode_outer(e["tags"]).alias("t"),
+    ).withColumn("tag_lower", F.lower(F.col("t.tag"))).drop("t")
+    w = bounded_broadcast(watched(spark, data_dir).select(F.col("tag").alias("tag_lower"), F.lit(True).alias("watched")))
+    return rows.join(w, "tag_lower", "left").withColumn("watched", F.coalesce("watched", F.lit(False)))
+
+
 def posts_matching_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post that matches a watched-hashtag rule, once."""
-    occ = occurrence_frame(spark, data_dir).where(F.col("post_id").isNotNull())
-    matched = occ.where("watched").groupBy("post_id").agg(F.array_sort(F.collect_set("tag_lower")).alias("matched"))
-    posts = parse_feed_envelopes(spark, data_dir).where(F.col("post_id").isNotNull())
-    deliveries = posts.groupBy("post_id").agg(F.count(F.lit(1)).alias("deliveries"))
-    return matched.join(deliveries, "post_id").select("post_id", "matched", "deliveries")
+    """Each post that matches a watched-hashtag rule, once, in one pass.
+
+    Deliveries are the post's distinct lines; matched lists the distinct
+    watched tags over all deliveries.  Both come from one grouping of the
+    parsed lines, so the feed is parsed once.
+    """
+    rows = _line_tags(spark, data_dir).where(F.col("post_id").isNotNull())
+    per_post = rows.groupBy("post_id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("watched"), F.col("tag_lower")))).alias("matched"),
+        F.count_distinct("source_file", "line_no").alias("deliveries"),
+    )
+    return per_post.where(F.size("matched") > 0).select("post_id", "matched", "deliveries")
 
 
 def tag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings of hashtags that appear in two or more forms."""
+    """Spellings of hashtags that appear in two or more forms.
+
+    Spellings are counted with a window over the aggregated (tag_lower, tag)
+    rows, so the feed is parsed once.
+    """
     occ = occurrence_frame(spark, data_dir)
     per = occ.groupBy("tag_lower", "tag").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("post_id").alias("posts")
     )
-    variants = per.groupBy("tag_lower").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") >= 2)
-    return per.join(variants, "tag_lower", "left_semi")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("tag_lower"))
+    return per.withColumn("_spellings", spellings).where(F.col("_spellings") >= 2).drop("_spellings")
 
 
 def feed_arrival_delay(spark: SparkSession, data_dir: str, late_seconds: float = 3600) -> DataFrame:
@@ -144,26 +171,42 @@ def _post_tags(spark, data_dir) -> DataFrame:
 def cooccurring_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts carry each pair of different hashtags.
 
-    Pairs are formed inside one post's own tag set (a post carries a handful
-    of tags), by joining post tags on post_id; counts are then summed with
-    map-side partial aggregation.
+    Each post's own tag set (a handful of tags) is gathered, pairs are formed
+    inside it with array functions, and pair counts are summed with map-side
+    partial aggregation.  Nothing pairs rows across posts.
     """
-    pt = _post_tags(spark, data_dir)
-    a = pt.select("post_id", F.col("tag_lower").alias("tag_a"), F.col("watched").alias("wa"))
-    b = pt.select("post_id", F.col("tag_lower").alias("tag_b"), F.col("watched").alias("wb"))
-    pairs = a.join(b, "post_id").where(F.col("tag_a") < F.col("tag_b"))
-    return pairs.groupBy("tag_a", "tag_b").agg(
-        F.count(F.lit(1)).alias("posts"), F.first(F.col("wa") & F.col("wb")).alias("watched_pair")
+    per_post = _post_tags(spark, data_dir).groupBy("post_id").agg(
+        F.array_sort(F.collect_set(F.struct("tag_lower", "watched"))).alias("tags")
+    )
+    pairs = F.flatten(
+        F.transform(
+            "tags",
+            lambda a: F.transform(
+                F.filter("tags", lambda b: b["tag_lower"] > a["tag_lower"]),
+                lambda b: F.struct(
+                    a["tag_lower"].alias("tag_a"), b["tag_lower"].alias("tag_b"), (a["watched"] & b["watched"]).alias("wp")
+                ),
+            ),
+        )
+    )
+    return (
+        per_post.select(F.inline(pairs))
+        .groupBy("tag_a", "tag_b")
+        .agg(F.count(F.lit(1)).alias("posts"), F.first("wp").alias("watched_pair"))
     )
 
 
 def unwatched_tag_candidates(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    """Unwatched hashtags that most often ride along with watched ones."""
+    """Unwatched hashtags that most often ride along with watched ones.
+
+    Whether a post carries a watched tag is a window flag over its own rows,
+    so the feed is parsed once.
+    """
     pt = _post_tags(spark, data_dir)
-    with_watched = pt.where("watched").select("post_id").distinct()
+    has_watched = F.max(F.col("watched").cast("int")).over(Window.partitionBy("post_id"))
     counts = (
-        pt.where(~F.col("watched"))
-        .join(with_watched, "post_id", "left_semi")
+        pt.withColumn("_has", has_watched)
+        .where((F.col("_has") == 1) & ~F.col("watched"))
         .groupBy(F.col("tag_lower").alias("tag"))
         .agg(F.count(F.lit(1)).alias("posts"))
     )
@@ -195,16 +238,20 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_tag_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many log messages each post fans out to, as a histogram."""
-    parsed = parsed_lines(spark, data_dir)
-    w_tags = watched(spark, data_dir)
-    routed = feed.route(parsed, w_tags).groupBy(*LINE).agg(F.count(F.lit(1)).alias("n"))
-    posts = feed.posts(parsed).where(F.col("post_id").isNotNull())
-    first = posts.groupBy("post_id").agg(
-        F.min(F.struct("received_at", "source_file", "line_no")).alias("first")
-    ).select("post_id", F.col("first.source_file").alias("source_file"), F.col("first.line_no").alias("line_no"))
-    per_post = first.join(routed, LINE, "left").select(F.coalesce("n", F.lit(0)).cast("int").alias("messages_per_post"))
-    return per_post.groupBy("messages_per_post").agg(F.count(F.lit(1)).alias("posts"))
+    """How many log messages each post fans out to, as a histogram.
+
+    Messages per line are counted from the same parse that finds each post's
+    first-received line; a line the router cannot use makes 0.
+    """
+    rows = _line_tags(spark, data_dir).where(F.col("post_id").isNotNull())
+    routed = F.col("watched") & F.col("usable")
+    per_line = rows.groupBy(*LINE, "received_at", "post_id").agg(F.count_if(routed).alias("n"))
+    first = per_line.groupBy("post_id").agg(
+        F.min_by("n", F.struct("received_at", "source_file", "line_no")).alias("messages_per_post")
+    )
+    return first.groupBy(F.col("messages_per_post").cast("int").alias("messages_per_post")).agg(
+        F.count(F.lit(1)).alias("posts")
+    )
 
 
 def approx_distinct_authors_by_tag(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -229,15 +276,13 @@ def feed_lang_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Over watched hashtag occurrences with a post id: distinct posts per
     (tag_lower, lang) -- lang as the envelope states it, null kept -- and
-    their share of the tag's distinct posts.
+    their share of the tag's distinct posts.  Both aggregates start from the
+    same distinct (tag, lang, post) rows, so their shuffle is shared.
     """
-    occ = occurrence_frame(spark, data_dir).where(F.col("watched") & F.col("post_id").isNotNull())
-    langs = parse_feed_envelopes(spark, data_dir).where(F.col("post_id").isNotNull()).select(*LINE, "lang")
-    tagged = occ.select(*LINE, "tag_lower", "post_id").join(langs, LINE)
-    per = tagged.select("tag_lower", "lang", "post_id").distinct().groupBy("tag_lower", "lang").agg(
-        F.count(F.lit(1)).alias("posts")
-    )
-    totals = occ.groupBy("tag_lower").agg(F.count_distinct("post_id").alias("tag_posts"))
+    rows = _line_tags(spark, data_dir).where(F.col("watched") & F.col("post_id").isNotNull())
+    pairs = rows.select("tag_lower", "lang", "post_id").distinct()
+    per = pairs.groupBy("tag_lower", "lang").agg(F.count(F.lit(1)).alias("posts"))
+    totals = pairs.groupBy("tag_lower").agg(F.count_distinct("post_id").alias("tag_posts"))
     return per.join(totals, "tag_lower").select(
         "tag_lower", "lang", "posts", (F.col("posts") / F.col("tag_posts")).alias("share")
     )
