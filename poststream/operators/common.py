@@ -14,14 +14,19 @@ BROADCAST_ROW_LIMIT = 200_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check runs a small job on ``df`` (which should be a small, derived
-    table).  Above the bound the frame is returned unmarked and Spark's
-    adaptive planner picks a shuffled join instead.
+    ``df`` is a small derived table (a config table, or an aggregate with one
+    row per partition, hashtag or cluster).  It is persisted and counted; the
+    count materializes it once, so the join that follows reads the cached
+    rows instead of recomputing the aggregate.  Above the bound the cache is
+    dropped and the frame is returned unmarked, leaving the join strategy to
+    Spark's adaptive planner.
     """
     if df.isStreaming:
         return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    cached = df.persist()
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df
 
 
