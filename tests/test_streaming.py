@@ -179,3 +179,27 @@ def test_replayed_index_batch_replaces_itself(spark):
     index_sink.write_batch(docs.withColumn("polarity", docs.polarity.substr(1, 3)), 1, root)
     rows = index_sink.read_index(spark, root).collect()
     assert len(rows) == 1 and rows[0].polarity == "neu"
+
+
+def test_watermarked_counts_drop_late_rows(spark):
+    root = tempfile.mkdtemp(prefix="wm-")
+    incoming = f"{root}/in"
+    lexicon = spark.createDataFrame(LEXICON, schemas.LEXICON)
+    early = [_msg(0, "alpha", "good", 0), _msg(1, "alpha", "bad", 5), _msg(2, "alpha", "good", 180)]
+    late = [_msg(3, "alpha", "good", 8), _msg(4, "alpha", "good", 181), _msg(5, "alpha", "good", 400)]
+    spark.createDataFrame(early, schemas.MESSAGE_LOG).coalesce(1).write.parquet(incoming)
+
+    def run():
+        s = streams.log_file_stream(spark, incoming, max_files_per_trigger=1)
+        windows.start_final_counts(spark, s, lexicon, f"{root}/out", f"{root}/ck").awaitTermination()
+
+    run()
+    spark.createDataFrame(late, schemas.MESSAGE_LOG).coalesce(1).write.mode("append").parquet(incoming)
+    run()
+    got = {r.window_start.minute + 60 * r.window_start.hour: (r.messages, r.positive, r.negative)
+           for r in spark.read.parquet(f"{root}/out").collect()}
+    # the row at minute 8 arrives after the watermark passed its window and is dropped;
+    # windows at 180 and 400 minutes are not final yet when the input ends
+    assert got[0] == (2, 1, 1)
+    assert got.get(180) in (None, (2, 2, 0))
+    assert all(k in (0, 180) for k in got)
