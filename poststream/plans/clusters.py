@@ -32,7 +32,11 @@ def selected_vectors(spark: SparkSession, data_dir: str, hashtag: str | None = N
 
 
 def fit_global(points: DataFrame):
-    """One global 3-means fit refined to a Lloyd fixed point, or None."""
+    """One global 3-means fit refined to a Lloyd fixed point, or None.
+
+    The points are persisted (memory and disk) because the fit passes over
+    them several times; the returned frames read from that cache.
+    """
     points = points.withColumn("_all", F.lit(0)).persist()
     if not clusters.has_distinct(points, clusters.K):
         return None
