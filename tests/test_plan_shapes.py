@@ -25,13 +25,14 @@ def test_watchlist_is_broadcast(spark, small_dir, capsys):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def _shuffles(plan):
+    return len(re.findall(r"Exchange (hashpartitioning|RoundRobin|rangepartitioning)", plan))
+
+
 def test_scoring_adds_no_shuffle(spark, small_dir, capsys):
     cleaned = _plan(log.clean_keyed_messages(spark, small_dir), capsys)
     scored = _plan(sentiment.sentiment_backfill(spark, small_dir), capsys)
-    def count(p):
-        return len(re.findall(r"Exchange (hashpartitioning|RoundRobin|rangepartitioning)", p))
-
-    assert count(scored) == count(cleaned)
+    assert _shuffles(scored) == _shuffles(cleaned)
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir, capsys):
