@@ -103,3 +103,21 @@ def test_occurrences_and_matching(spark, tables_dir):
     assert got == occ
     rules = {r.post_id: (r.matched, r.deliveries) for r in feed.posts_matching_rules(spark, tables_dir).collect()}
     assert rules == {p: (sorted(t), deliveries[p]) for p, t in matched.items()}
+
+
+def test_read_landed_text_files(spark, tmp_path):
+    from poststream.operators import feed as feedops
+    from poststream.sources.landed import read_landed_lines
+
+    # made-up landed lines for the test
+    (tmp_path / "a.jsonl").write_text('{"data":{"text":"x","created_at":"t","entities":{"hashtags":[]}}}\n\n{bad\n')
+    (tmp_path / "b.jsonl").write_text('{"errors":[]}')
+    rows = {(r.source_file.rsplit("/", 1)[-1], r.line_no): r.body for r in read_landed_lines(spark, str(tmp_path)).collect()}
+    assert rows == {
+        ("a.jsonl", 1): '{"data":{"text":"x","created_at":"t","entities":{"hashtags":[]}}}',
+        ("a.jsonl", 2): "",
+        ("a.jsonl", 3): "{bad",
+        ("b.jsonl", 1): '{"errors":[]}',
+    }
+    reasons = {r.line_no: r.reason for r in feedops.quarantine_reason(feedops.parse_envelopes(read_landed_lines(spark, str(tmp_path)))).where("source_file like '%a.jsonl'").collect()}
+    assert reasons == {1: None, 2: "blank", 3: "bad_json"}
