@@ -16,4 +16,6 @@ checked AS (
     END AS problem
   FROM offset_commits c LEFT JOIN e ON e.topic = c.topic AND e."partition" = c."partition"
 )
-SELECT * FROM checked WHERE problem IS NOT NULL
+SELECT group_id, batch_id, topic, "partition", committed_offset,
+       committed_at AT TIME ZONE 'UTC' AS committed_at, problem
+FROM checked WHERE problem IS NOT NULL

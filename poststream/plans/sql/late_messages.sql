@@ -15,7 +15,8 @@ parsed AS (
          THEN TRY_CAST(replace(doc ->> '$.timestamp', 'Z', '+00:00') AS TIMESTAMPTZ) END AS event_time
   FROM decoded
 )
-SELECT topic, "partition", "offset", decode(key) AS "Hashtag", event_time, log_time,
+SELECT topic, "partition", "offset", decode(key) AS "Hashtag",
+       event_time AT TIME ZONE 'UTC' AS event_time, log_time AT TIME ZONE 'UTC' AS log_time,
        (epoch_us(log_time) - epoch_us(event_time)) / 1e6 AS delay_seconds
 FROM parsed
 WHERE (epoch_us(log_time) - epoch_us(event_time)) / 1e6 > 3600

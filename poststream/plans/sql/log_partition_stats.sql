@@ -5,7 +5,7 @@ ks AS (SELECT topic, "partition", count(*) AS dk, max(n) AS mx FROM k GROUP BY A
 SELECT p.topic, p."partition",
        count(*) AS messages,
        min(p."offset") AS min_offset, max(p."offset") AS max_offset,
-       min(p."timestamp") AS first_time, max(p."timestamp") AS last_time,
+       min(p."timestamp") AT TIME ZONE 'UTC' AS first_time, max(p."timestamp") AT TIME ZONE 'UTC' AS last_time,
        coalesce(any_value(ks.dk), 0) AS distinct_keys,
        count(*) FILTER (WHERE p.key IS NULL) AS null_keys,
        coalesce(any_value(ks.mx), 0) / count(*) AS top_key_share

@@ -19,6 +19,7 @@ parsed AS (
          THEN TRY_CAST(replace(payload_time, 'Z', '+00:00') AS TIMESTAMPTZ) END AS event_time
   FROM ts
 )
-SELECT topic, "partition", "offset", event_time, log_time,
+SELECT topic, "partition", "offset",
+       event_time AT TIME ZONE 'UTC' AS event_time, log_time AT TIME ZONE 'UTC' AS log_time,
        (epoch_us(log_time) - epoch_us(event_time)) / 1e6 AS delay_seconds
 FROM parsed
