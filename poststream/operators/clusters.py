@@ -104,7 +104,11 @@ def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = (), max_st
     means = seeds.select(*group, "label", "center")
     for step in range(max_steps):
         labelled = assign(points, _center_table(means, group), group)
-        new = cluster_means(labelled, group).checkpoint()
+        new = cluster_means(labelled, group)
+        # A cluster that lost every point keeps its previous centre, so each
+        # group keeps k centres (Spark ML does the same).
+        kept = means.join(new.select(*group, "label"), [*group, "label"], "left_anti")
+        new = new.unionByName(kept.withColumn("size", F.lit(0).cast("bigint")), allowMissingColumns=True).checkpoint()
         if _moved(means, new, group) == 0:
             # The labels were assigned with ``means`` and their own means
             # did not move: this is the fixed point.
