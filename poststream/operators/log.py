@@ -84,6 +84,8 @@ def event_times(decoded: DataFrame) -> DataFrame:
 def key_skew(positions: DataFrame) -> DataFrame:
     """Messages, share and rank per decoded key (null keys form one row)."""
     counts = positions.groupBy("Hashtag").agg(F.count(F.lit(1)).alias("messages"))
+    # The share and the rank are global over one row per distinct key; keys
+    # are watched tags (and their dirty spellings), so this table is small.
     total = F.sum("messages").over(Window.partitionBy())
     rank = F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("Hashtag").asc_nulls_last()))
     return counts.select(
