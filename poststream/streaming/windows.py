@@ -5,6 +5,10 @@ still update their window, and each trigger upserts the changed windows.
 ``final_window_counts`` uses a one-hour event-time watermark and emits each
 window once, after the watermark passes it; rows arriving later are dropped.
 Window state lives in the checkpointed state store in both cases.
+
+Event time is the log record's timestamp, which the producer sets at
+creation (``timestampType`` 0, create time); the payload's own time is free
+text that often does not parse, so it cannot drive a watermark.
 """
 
 from __future__ import annotations
