@@ -24,6 +24,7 @@ larger lexicons use a broadcast join on exploded tokens and a grouped sum.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 from poststream.functions import text
 from poststream.operators.common import bounded_broadcast, evaluate_once
 
+_log = logging.getLogger(__name__)
+
 KINDS = ("opinion", "intensifier", "negator")
 TERM_FORM = r"\A[a-z]+('[a-z]+)?\z"
 LOOKUP_TERM_LIMIT = 5_000
@@ -91,8 +94,21 @@ class LexiconMaps:
         return sorted(self.opinions)
 
 
+def warn_lexicon_problems(lexicon: DataFrame, show: int = 100) -> int:
+    """Log a warning for lexicon rows the scorer will ignore; returns how many were shown."""
+    bad = lexicon_problems(lexicon).where(F.col("problem").isNotNull()).select("term", "kind", "problem").limit(show).collect()
+    for r in bad:
+        _log.warning("lexicon row %r (%s) ignored: %s", r.term, r.kind, r.problem)
+    return len(bad)
+
+
 def collect_lexicon(lexicon: DataFrame, limit: int = LOOKUP_TERM_LIMIT) -> LexiconMaps | None:
-    """The usable lexicon as Python maps, or None when it exceeds ``limit`` terms."""
+    """The usable lexicon as Python maps, or None when it exceeds ``limit`` terms.
+
+    Every scoring path loads the lexicon through here, so rows that break
+    the lexicon rules are reported (as warnings) before any scoring starts.
+    """
+    warn_lexicon_problems(lexicon)
     rows = usable_lexicon(lexicon).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
