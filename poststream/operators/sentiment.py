@@ -95,10 +95,14 @@ class LexiconMaps:
 
 
 def warn_lexicon_problems(lexicon: DataFrame, show: int = 100) -> int:
-    """Log a warning for lexicon rows the scorer will ignore; returns how many were shown."""
+    """Log a warning for lexicon rows that break the rules; returns how many were shown.
+
+    Rows of an unknown kind or without the weights their kind needs are not
+    used; terms that are not lower-case words are kept but can never match.
+    """
     bad = lexicon_problems(lexicon).where(F.col("problem").isNotNull()).select("term", "kind", "problem").limit(show).collect()
     for r in bad:
-        _log.warning("lexicon row %r (%s) ignored: %s", r.term, r.kind, r.problem)
+        _log.warning("lexicon row %r (%s) breaks a rule: %s", r.term, r.kind, r.problem)
     return len(bad)
 
 

@@ -20,12 +20,12 @@ _log = logging.getLogger(__name__)
 def check_lexicon(spark: SparkSession, data_dir: str, strict: bool = False) -> int:
     """Report lexicon rows that break the rules before scoring.
 
-    Logs a warning per broken row (they are ignored by the scorer); with
-    ``strict`` it raises instead.  Returns the number of broken rows.
+    Logs a warning per broken row; with ``strict`` it raises instead.
+    Returns the number of broken rows.
     """
     bad = lexicon_validation(spark, data_dir).limit(1000).collect()
     for r in bad:
-        _log.warning("lexicon row %r (%s) ignored: %s", r.term, r.kind, r.problem)
+        _log.warning("lexicon row %r (%s) breaks a rule: %s", r.term, r.kind, r.problem)
     if bad and strict:
         raise ValueError(f"{len(bad)} lexicon rows break the rules")
     return len(bad)
