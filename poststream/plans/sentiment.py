@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poststream.functions import text, times
 from poststream.operators import sentiment
-from poststream.operators.common import top_n
+from poststream.operators.common import bounded_broadcast, top_n
 from poststream.plans.log import clean_keyed_frame
 from poststream.schemas import POSITION
 from poststream.sources import tables
@@ -175,3 +175,39 @@ def approx_distinct_texts_by_tag(spark: SparkSession, data_dir: str, rsd: float
     """Distinct cleaned texts per hashtag, estimated with HyperLogLog++."""
     c = clean_keyed_frame(spark, data_dir)
     return c.groupBy("Hashtag").agg(F.approx_count_distinct("word", rsd).cast("double").alias("texts_estimate"))
+
+
+def lexicon_coverage_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the logged text the lexicon covers, week by week.
+
+    Over the cleaned messages of the log, per UTC week (starting Monday) of
+    the log time: messages, tokens (as the scorer tokenizes), opinion_tokens
+    (tokens that are usable opinion terms), known_tokens (tokens equal to any
+    usable lexicon term), and the opinion and known shares of all tokens
+    (null for a week without tokens).  A falling share means the lexicon is
+    drifting away from how people write.
+    """
+    cleaned = clean_keyed_frame(spark, data_dir)
+    lex = sentiment.usable_lexicon(tables.lexicon(spark, data_dir))
+    terms = bounded_broadcast(lex.select(F.col("term").alias("token"), (F.col("kind") == "opinion").alias("opinion")).distinct())
+    week = F.date_trunc("week", F.to_timestamp(times.utc_date(F.col("log_time")))).cast("date")
+    msgs = cleaned.select(*POSITION, week.alias("week"), text.tokens(F.col("word")).alias("toks"))
+    per_week_msgs = msgs.groupBy("week").agg(F.count(F.lit(1)).alias("messages"))
+    toks = msgs.select("week", F.explode("toks").alias("token")).join(terms, "token", "left")
+    per_week_toks = toks.groupBy("week").agg(
+        F.count(F.lit(1)).alias("tokens"),
+        F.count_if(F.coalesce("opinion", F.lit(False))).alias("opinion_tokens"),
+        F.count_if(F.col("opinion").isNotNull()).alias("known_tokens"),
+    )
+    zero = F.lit(0).cast("bigint")
+    joined = per_week_msgs.join(per_week_toks, "week", "left")
+    tokens_n = F.coalesce("tokens", zero)
+    return joined.select(
+        "week",
+        "messages",
+        tokens_n.alias("tokens"),
+        F.coalesce("opinion_tokens", zero).alias("opinion_tokens"),
+        F.coalesce("known_tokens", zero).alias("known_tokens"),
+        F.when(tokens_n > 0, F.col("opinion_tokens") / tokens_n).alias("opinion_share"),
+        F.when(tokens_n > 0, F.col("known_tokens") / tokens_n).alias("known_share"),
+    )

@@ -373,3 +373,20 @@ def test_routing_reconciliation(spark, d):
     got = {(r.tag, r.day): (r.routed, r.logged, r.difference) for r in feed.routing_reconciliation(spark, d).collect()}
     keys = set(routed) | set(logged)
     assert got == {k: (routed[k], logged[k], logged[k] - routed[k]) for k in keys}
+
+
+def test_lexicon_coverage_weekly(spark, d):
+    op, inten, neg = model.lexicon(d)
+    known = set(op) | set(inten) | set(neg)
+    weeks = defaultdict(lambda: [0, 0, 0, 0])
+    for v in model.scored(d).values():
+        day = v["log_time"].date()
+        week = day - timedelta(days=day.weekday())
+        w = weeks[week]
+        w[0] += 1
+        for t in brute.tokens(v["word"]):
+            w[1] += 1
+            w[2] += t in op
+            w[3] += t in known
+    got = {r.week: (r.messages, r.tokens, r.opinion_tokens, r.known_tokens) for r in sentiment.lexicon_coverage_weekly(spark, d).collect()}
+    assert got == {k: tuple(v) for k, v in weeks.items()}
