@@ -29,9 +29,9 @@ from poststream.operators.common import bounded_broadcast
 
 # Slots of the table of n-gram frequencies.  N-grams that share a slot blur the
 # order, which costs time and never a link.
-SLOT_BITS = 20
+SLOT_BITS = 19
 # Parts into which hashes are split for the suffix filter.
-PARTS = 16
+PARTS = 32
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,7 @@ class JaccardJoin:
 
         def make(ids, row, value, state):
             one, two = _signatures(row, value, len(ids))
-            parts = np.bincount(row * PARTS + (value >> np.uint64(60)).astype(np.int64), minlength=len(ids) * PARTS)
+            parts = np.bincount(row * PARTS + (value >> np.uint64(59)).astype(np.int64), minlength=len(ids) * PARTS)
             return {
                 "id": ids,
                 "n": np.bincount(row, minlength=len(ids)),
@@ -164,19 +164,21 @@ class JaccardJoin:
         left = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
         return (F.least(n, m) * 100 >= F.greatest(n, m) * self.percent) & (left >= self.needed(n, m))
 
-    def verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) that are similar, each checked once on the whole sets."""
+    def candidates(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Distinct pairs (``a`` < ``b``) that pass the suffix filter: sets differ at least by what their parts do."""
         sizes = sets.select("id", "n", "parts")
         apart = F.aggregate(F.zip_with("x.parts", "y.parts", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
-        pairs = settle(
+        return (
             pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
             .join(sizes.alias("x"), F.col("a") == F.col("x.id"))
             .join(sizes.alias("y"), F.col("b") == F.col("y.id"))
             .where(F.col("x.n") + F.col("y.n") - apart >= 2 * self.needed(F.col("x.n"), F.col("y.n")))
-            .select("a", "b"),
-            "pairs",
+            .select("a", "b")
         )
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar, each checked once on the whole sets."""
         involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         chosen = JaccardJoin(self.docs.join(bounded_broadcast(involved), "id", "left_semi"), "id", "text", self.size, self.percent)
 
@@ -184,10 +186,10 @@ class JaccardJoin:
             ends = np.searchsorted(row, np.arange(len(ids) + 1)).astype(np.int32)
             return {"id": ids, "grams": pa.ListArray.from_arrays(pa.array(ends), pa.array(value.view(np.int64)))}
 
-        whole = chosen._each(StructType([self.id, StructField("grams", ArrayType(LongType()))]), make)
+        whole = settle(chosen._each(StructType([self.id, StructField("grams", ArrayType(LongType()))]), make), "grams")
         shared = F.size(F.array_intersect("x.grams", "y.grams"))
         return (
-            pairs.join(whole.alias("x"), F.col("a") == F.col("x.id"))
+            whole.alias("x").join(bounded_broadcast(pairs), F.col("a") == F.col("x.id"))
             .join(whole.alias("y"), F.col("b") == F.col("y.id"))
             .where(100 * shared >= self.percent * (F.size("x.grams") + F.size("y.grams") - shared))
             .select("a", "b")
@@ -207,7 +209,8 @@ class JaccardJoin:
             "meeting",
         )
         stars = meeting.select(F.struct("id", "n", "place").alias("p"), "l").where("p.id != l.id").where(self.may_link("p", "l"))
-        links = settle(self.verified(stars.select(F.col("p.id").alias("a"), F.col("l.id").alias("b")), sets), "links")
+        first = settle(self.candidates(stars.select(F.col("p.id").alias("a"), F.col("l.id").alias("b")), sets), "pairs")
+        links = settle(self.verified(first), "links")
 
         groups = connected_components(links)
         group = F.coalesce("component", "id")
@@ -222,7 +225,8 @@ class JaccardJoin:
             .where(self.may_link("p", "q"))
             .select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
         )
-        links = links.union(self.verified(rest, sets))
+        second = settle(self.candidates(rest, sets).join(first, ["a", "b"], "left_anti"), "pairs")
+        links = links.union(self.verified(second))
 
         # Links join classes of equal sets; a class goes by its smallest id.
         classes = sets.where("n > 0").groupBy("one", "two").agg(F.min("id").alias("class"))
