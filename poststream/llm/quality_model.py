@@ -30,37 +30,34 @@ def votes(text: Column) -> dict[str, Column]:
     def share(pattern: str) -> Column:
         return F.length(F.regexp_replace(text, pattern, "")) / size
 
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    mean = size / F.greatest(words, F.lit(1))
     return {
-        "length": F.when(words < 20, 0).when(words > 60, 1).otherwise(-1),
-        "symbols": F.when(share(r"[^#*$%&|<>]+") > 0.02, 0).otherwise(1),
-        "capitals": F.when(share(r"[^\p{Lu}]+") > 0.3, 0).otherwise(1),
+        "length": F.when(F.regexp_count(text, F.lit(r"\S+")) > 60, 1).otherwise(-1),
+        "prose": F.when(share(r"[^\p{L}\s]+") > 0.93, 1).otherwise(0),
+        "symbols": F.when(share(r"[^#*$%&|<>]+") > 0.02, 0).otherwise(-1),
+        "capitals": F.when(share(r"[^\p{Lu}]+") > 0.3, 0).otherwise(-1),
         "marks": F.when(share(r"[^!?]+") > 0.02, 0).otherwise(-1),
-        "sentences": F.when(share(r"[^.]+") < 0.002, 0).when(share(r"[^.]+") < 0.05, 1).otherwise(-1),
-        "word_length": F.when(mean.between(4, 9), 1).otherwise(0),
+        "sentences": F.when(share(r"[^.]+") < 0.002, 0).otherwise(-1),
     }
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Probability of being good for each pattern of votes (rows), given how often it occurs.
 
-    The first guess is the majority; then accuracies and probabilities
+    Each heuristic has one accuracy, whichever way it votes.  At first all
+    are taken to be right nine times in ten; then probabilities and accuracies
     are estimated in turn until they settle.
     """
     good, bad = patterns == 1, patterns == 0
-    p = (good.sum(1) + 0.5) / (good.sum(1) + bad.sum(1) + 1)
+    accuracy = np.full(patterns.shape[1], 0.9)
+    p = np.full(len(patterns), 0.5)
     for _ in range(STEPS):
-        weight = {1: p * counts, 0: (1 - p) * counts}
-        prior = np.log((weight[1].sum() + 1) / (weight[0].sum() + 1))
-        says = {
-            truth: np.log((w @ good + 1) / (w @ (good | bad) + 2)) * good + np.log((w @ bad + 1) / (w @ (good | bad) + 2)) * bad
-            for truth, w in weight.items()
-        }
-        new = 1 / (1 + np.exp(-(prior + (says[1] - says[0]).sum(1))))
+        weight = np.log(accuracy / (1 - accuracy))
+        new = 1 / (1 + np.exp(bad @ weight - good @ weight))
         if np.abs(new - p).max() < 1e-6:
-            return new
+            break
         p = new
+        right = (counts * p) @ good + (counts * (1 - p)) @ bad
+        accuracy = (right + 9) / (counts @ (good | bad) + 10)
     return p
 
 
