@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poststream import schemas
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def utf8_text(c: Column) -> Column:
@@ -20,8 +20,11 @@ def is_utf8(c: Column) -> Column:
 
 
 def payload_struct(text: Column) -> Column:
-    """Raw parse of a payload: ``struct<text, timestamp, _corrupt>``."""
-    return F.from_json(text, schemas.PAYLOAD + ", _corrupt STRING", _CORRUPT)
+    """Raw parse of a payload: an array with the object as its only element.
+
+    Inside brackets nothing may follow the object, which a bare parse would ignore.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schemas.PAYLOAD}>>", _STRICT)
 
 
 def payload_fields(p: Column) -> Column:
@@ -31,19 +34,14 @@ def payload_fields(p: Column) -> Column:
     booleans, objects and arrays keep their compact JSON text.  Invalid JSON or
     a payload that is not an object gives null fields and ``ok`` false.
     """
-    ok = p.isNotNull() & p["_corrupt"].isNull()
+    ok = F.coalesce((F.size(p) == 1) & F.get(p, F.lit(0)).isNotNull(), F.lit(False))
     return F.struct(
-        F.when(ok, p["text"]).alias("text"),
-        F.when(ok, p["timestamp"]).alias("timestamp"),
+        F.when(ok, F.get(p, F.lit(0))["text"]).alias("text"),
+        F.when(ok, F.get(p, F.lit(0))["timestamp"]).alias("timestamp"),
         ok.alias("ok"),
     )
 
 
-def parse_payload(text: Column) -> Column:
-    """``payload_fields(payload_struct(text))`` as one expression."""
-    return payload_fields(payload_struct(text))
-
-
 def encode_payload(text: Column, timestamp: Column) -> Column:
     """UTF-8 JSON object with exactly the fields text and timestamp, nulls kept."""
     doc = F.to_json(F.struct(text.alias("text"), timestamp.alias("timestamp")), {"ignoreNullFields": "false"})

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
@@ -29,7 +30,7 @@ _log = logging.getLogger(__name__)
 
 K = 3
 SEED = 1
-MAX_LLOYD_STEPS = 100
+MODEL_STEPS = 100
 CENTER_TOLERANCE = 1e-12
 
 
@@ -93,7 +94,7 @@ def _moved(old: DataFrame, new: DataFrame, group: Sequence[str]) -> int:
     return j.where(F.col("old").isNull() | F.col("center").isNull() | (diff > CENTER_TOLERANCE)).limit(1).count()
 
 
-def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = (), max_steps: int = MAX_LLOYD_STEPS):
+def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = ()):
     """Refine ``seeds`` (group..., label, center) to a Lloyd fixed point.
 
     Returns ``(labelled points, means)`` where every point is labelled with
@@ -102,7 +103,7 @@ def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = (), max_st
     group = list(group)
     checkpoint_root(points.sparkSession)
     means = seeds.select(*group, "label", "center")
-    for step in range(max_steps):
+    for step in count():
         labelled = assign(points, _center_table(means, group), group)
         new = cluster_means(labelled, group)
         # A cluster that lost every point keeps its previous centre, so each
@@ -115,8 +116,6 @@ def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = (), max_st
             return labelled, new
         _log.debug("lloyd step %d moved centres", step)
         means = new.select(*group, "label", "center")
-    labelled = assign(points, _center_table(means, group), group)
-    return labelled, cluster_means(labelled, group).checkpoint()
 
 
 def fit_converged(points: DataFrame, k: int = K, seed: int = SEED):
@@ -129,7 +128,7 @@ def fit_converged(points: DataFrame, k: int = K, seed: int = SEED):
     Returns ``(labelled points, means)`` with means carrying ``_all``.
     """
     checkpoint_root(points.sparkSession)
-    model = KMeans(featuresCol="_v", k=k, seed=seed, maxIter=MAX_LLOYD_STEPS, tol=0.0).fit(
+    model = KMeans(featuresCol="_v", k=k, seed=seed, maxIter=MODEL_STEPS, tol=0.0).fit(
         points.select(array_to_vector("features").alias("_v"))
     )
     centers = [[float(x) for x in c] for c in model.clusterCenters()]

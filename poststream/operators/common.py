@@ -41,11 +41,6 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def sorted_distinct(c: Column) -> Column:
-    """Distinct values of an aggregated column, sorted by code point."""
-    return F.array_sort(F.collect_set(c))
-
-
 def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Add ``name`` = ``expr``, computed exactly once per row.
 

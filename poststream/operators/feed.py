@@ -10,7 +10,7 @@ from poststream.functions import payload, tags
 from poststream.operators.common import bounded_broadcast, evaluate_once
 from poststream.schemas import LINE
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+_CORRUPT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 _INT64 = r"\A-?[0-9]+\z"
 
 
@@ -18,6 +18,12 @@ def _int64(c: Column) -> Column:
     return F.when(c.rlike(_INT64), c.try_cast("bigint"))
 
 
+def _string_tag(entry: Column) -> Column:
+    """The tag of a hashtag entry, null unless the entry is an object whose tag is a string."""
+    tag = F.try_variant_get(F.try_parse_json(entry), "$.tag", "variant")
+    return F.when(F.schema_of_variant(tag) == "STRING", F.try_variant_get(tag, "$", "string"))
+
+
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Parse each line's body with the declared envelope schema.
 
@@ -39,7 +45,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     data = F.col("_data")
     lines = evaluate_once(lines, F.from_json(data["entities"], schemas.ENTITIES), "_ent")
     entries = F.col("_ent")["hashtags"]
-    indexed = F.transform(entries, lambda e, i: F.struct(i.alias("pos"), e["tag"].alias("tag")))
+    indexed = F.transform(entries, lambda e, i: F.struct(i.alias("pos"), _string_tag(e).alias("tag")))
     return lines.withColumn(
         "env",
         F.struct(

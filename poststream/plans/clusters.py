@@ -85,10 +85,10 @@ def _vectors_with_tags(spark, data_dir) -> DataFrame:
 
 def snapshot_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each hashtag has enough distinct vectors for a clustering pass."""
-    v = _vectors_with_tags(spark, data_dir).where(F.col("features").isNotNull())
-    per = v.groupBy("Hashtag", "features").agg(F.count(F.lit(1)).alias("n"))
+    v = _vectors_with_tags(spark, data_dir)
+    per = v.groupBy("Hashtag", "features").agg(F.count("features").alias("n"))
     return per.groupBy("Hashtag").agg(
-        F.sum("n").alias("vectors"), F.count(F.lit(1)).alias("distinct_vectors")
+        F.sum("n").alias("vectors"), F.count("features").alias("distinct_vectors")
     ).withColumn("ready", F.col("distinct_vectors") >= clusters.K)
 
 

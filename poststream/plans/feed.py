@@ -254,10 +254,10 @@ def multi_tag_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_authors_by_tag(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct authors per hashtag, estimated with HyperLogLog++."""
+def approx_distinct_authors_by_tag(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct authors per hashtag, estimated with a sketch that is exact for small tags."""
     occ = occurrence_frame(spark, data_dir)
-    return occ.groupBy("tag_lower").agg(F.approx_count_distinct("author_id", rsd).cast("double").alias("authors_estimate"))
+    return occ.groupBy("tag_lower").agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k)).cast("double").alias("authors_estimate"))
 
 
 def approx_top_tags(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

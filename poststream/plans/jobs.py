@@ -20,15 +20,18 @@ _log = logging.getLogger(__name__)
 def check_lexicon(spark: SparkSession, data_dir: str, strict: bool = False) -> int:
     """Report lexicon rows that break the rules before scoring.
 
-    Logs a warning per broken row; with ``strict`` it raises instead.
-    Returns the number of broken rows.
+    Logs how many there are and the first hundred; with ``strict`` it raises
+    as well.  Returns the number of broken rows.
     """
-    bad = lexicon_validation(spark, data_dir).limit(1000).collect()
-    for r in bad:
+    bad = lexicon_validation(spark, data_dir)
+    count = bad.count()
+    if count:
+        _log.warning("%d lexicon rows break the rules", count)
+    for r in bad.orderBy("term", "kind").limit(100).collect():
         _log.warning("lexicon row %r (%s) breaks a rule: %s", r.term, r.kind, r.problem)
-    if bad and strict:
-        raise ValueError(f"{len(bad)} lexicon rows break the rules")
-    return len(bad)
+    if count and strict:
+        raise ValueError(f"{count} lexicon rows break the rules")
+    return count
 
 
 def route_backfill(spark: SparkSession, data_dir: str, log_path: str, quarantine_path: str, kafka: dict | None = None) -> None:

@@ -171,10 +171,10 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-def approx_distinct_texts_by_tag(spark: SparkSession, data_dir: str, rsd: float = 0.007) -> DataFrame:
-    """Distinct cleaned texts per hashtag, estimated with HyperLogLog++."""
+def approx_distinct_texts_by_tag(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """Distinct cleaned texts per hashtag, estimated with a sketch that is exact for small tags."""
     c = clean_keyed_frame(spark, data_dir)
-    return c.groupBy("Hashtag").agg(F.approx_count_distinct("word", rsd).cast("double").alias("texts_estimate"))
+    return c.groupBy("Hashtag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("texts_estimate"))
 
 
 def lexicon_coverage_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

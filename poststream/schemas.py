@@ -70,12 +70,13 @@ TABLES = {
 }
 
 # The message payload the router writes and the consumers parse.
-PAYLOAD = "text STRING, timestamp STRING"
+PAYLOAD = "text: string, timestamp: string"
 
 # Envelope of one feed line.  `data` is read as a map of raw JSON texts so that
 # a field that is present but null can be told apart from a missing field.
 ENVELOPE = "data MAP<STRING, STRING>, _corrupt STRING"
-ENTITIES = "hashtags ARRAY<MAP<STRING, STRING>>"
+# Hashtag entries stay raw JSON, so an odd one does not spoil the others.
+ENTITIES = "hashtags ARRAY<STRING>"
 
 POSITION = ["topic", "partition", "offset"]
 LINE = ["source_file", "line_no"]

@@ -37,7 +37,6 @@ def kafka_log_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     for k, v in options.items():
         r = r.option(k, v)

@@ -49,6 +49,7 @@ def start_recluster(
     """Start periodic refits; ``positions_of_tag`` restricts to one hashtag."""
     store = f"{root.rstrip('/')}/store"
     snapshots = f"{root.rstrip('/')}/snapshots"
+    storage.guard_fresh_start(spark, checkpoint, store)
     tag_value = hashtag if hashtag is not None else ALL_TAGS
 
     def run_pass(batch: DataFrame, batch_id: int) -> None:

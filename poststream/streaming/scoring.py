@@ -15,6 +15,7 @@ from poststream.operators import log as logops
 from poststream.operators import sentiment
 from poststream.schemas import POSITION
 from poststream.sinks import index as index_sink
+from poststream.streaming import storage
 
 DOC_COLUMNS = ["doc_id", "Hashtag", "word", "timestamp", "polarity", "polarity_score", "subjectivity"]
 
@@ -53,12 +54,15 @@ def start_scoring(
     ``output_partitions`` optionally repartitions each batch's documents
     before writing (off by default).
     """
+    if not elasticsearch:
+        storage.guard_fresh_start(spark, checkpoint, index_path)
     lexicon = lexicon.cache()
     lex = sentiment.collect_lexicon(lexicon)
-    positions = log_stream.select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)
+    rows = log_stream.select(*POSITION, "key", "value", "timestamp")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        docs = score_batch(batch, lexicon, lex)
+        # A position repeated in a later batch writes the same document again.
+        docs = score_batch(batch.dropDuplicates(POSITION), lexicon, lex)
         if output_partitions:
             docs = docs.repartition(output_partitions)
         if elasticsearch:
@@ -66,6 +70,6 @@ def start_scoring(
         else:
             index_sink.write_batch(docs, batch_id, index_path)
 
-    w = positions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "0 seconds")
     return w.start()

@@ -57,6 +57,8 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
 def start_daily_upsert(
     spark: SparkSession, log_stream: DataFrame, lexicon: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Merge each batch's sums into ``table``; new progress needs a new table."""
+    storage.guard_fresh_start(spark, checkpoint, table)
     lexicon = lexicon.cache()
     lex = sentiment.collect_lexicon(lexicon)
     positions = log_stream.select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)

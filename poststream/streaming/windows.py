@@ -60,6 +60,7 @@ def start_running_counts(
     spark: SparkSession, log_stream: DataFrame, lexicon: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Upsert changed windows into ``table`` after every trigger."""
+    storage.guard_fresh_start(spark, checkpoint, table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")

@@ -325,6 +325,7 @@ def test_vector_reports(spark, d):
     for p, v in vecs.items():
         w = want[tag[p]]
         w[0] += 1
+        ready[tag[p]]
         if v is None:
             w[1] += 1
         else:
