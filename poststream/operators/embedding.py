@@ -1,107 +1,24 @@
-"""Text embeddings, computed in distributed batches.
+"""Text embeddings by feature hashing (Weinberger et al., 2009).
 
-Every encoder runs through ``predict_batch_udf``: Spark hands each Python
-worker Arrow batches of cleaned text and the encoder is built once per
-worker.  Two encoder factories are provided:
-
-* ``hashing_encoder`` -- feature hashing (Weinberger et al., 2009): Unicode
-  word tokens of the lower-cased text are hashed into ``width`` buckets,
-  counted and L2-normalized; empty text gives the zero vector.  It measures
-  word overlap, not meaning, and needs no model files.  It is the default.
-* ``sentence_encoder`` -- a pretrained sentence-transformers model, when that
-  library and its weights are installed.
+The Unicode words of a lower-cased text are hashed into ``width`` buckets,
+counted, and the counts scaled to length 1.  The vectors measure which words
+texts share, not what they mean, and need no model files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import types as T
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WIDTH = 384
-WORD = r"\w+"
-
-
-def hashing_encoder(width: int = WIDTH) -> Callable:
-    """Factory of a feature-hashing encoder producing ``width`` floats."""
-
-    def make_predict_fn():
-        import re
-
-        import numpy as np
-        import xxhash
-
-        word = re.compile(WORD)
-
-        def encode_one(text) -> np.ndarray:
-            if text is None:
-                return np.zeros(width, dtype=np.float32)
-            idx = [xxhash.xxh64_intdigest(t.encode("utf-8")) % width for t in word.findall(str(text).lower())]
-            counts = np.bincount(np.asarray(idx, dtype=np.int64), minlength=width).astype(np.float64)
-            norm = np.sqrt((counts * counts).sum())
-            return (counts / norm if norm > 0 else counts).astype(np.float32)
-
-        def predict(texts):
-            return np.stack([encode_one(t) for t in texts]) if len(texts) else np.zeros((0, width), np.float32)
-
-        return predict
-
-    return make_predict_fn
-
-
-def model_features(
-    word: Column, make_predict_fn: Callable, width: int = WIDTH, batch_size: int = 256
-) -> Column:
-    """Embed with a caller-supplied encoder factory through Arrow batches."""
-    from pyspark.ml.functions import predict_batch_udf
-
-    udf = predict_batch_udf(
-        make_predict_fn,
-        return_type=T.ArrayType(T.FloatType()),
-        batch_size=batch_size,
-        input_tensor_shapes=[[]],
-    )
-    return udf(word)
-
-
-def sentence_encoder(model_name: str = "paraphrase-MiniLM-L6-v2") -> Callable:
-    """Factory for ``model_features`` using sentence-transformers, if installed."""
-
-    def make_predict_fn():
-        from sentence_transformers import SentenceTransformer
-
-        model = SentenceTransformer(model_name)
-
-        def predict(texts):
-            return model.encode(list(texts)).astype("float32")
-
-        return predict
-
-    return make_predict_fn
-
-
-def embed(df: DataFrame, word_col: str = "word", make_predict_fn: Callable | None = None, width: int = WIDTH) -> DataFrame:
-    """Add ``features`` from the given encoder (feature hashing by default).
-
-    Runs as ``mapInArrow``: each Arrow batch of text goes to the encoder as a
-    list and the resulting ``n x width`` block goes back as one Arrow list
-    column built from the flat buffer, without per-value Python objects.
-    The encoder is built once per task.
-    """
-    factory = make_predict_fn or hashing_encoder(width)
-    out_schema = T.StructType(df.schema.fields + [T.StructField("features", T.ArrayType(T.FloatType()))])
-
-    def run(batches):
-        import numpy as np
-        import pyarrow as pa
+WORD = r"(?U)\w+"
 
-        encode = factory()
-        for b in batches:
-            texts = b.column(word_col).to_pylist()
-            block = np.asarray(encode(texts), dtype=np.float32).reshape(len(texts), width)
-            offsets = pa.array(np.arange(0, (len(texts) + 1) * width, width, dtype=np.int32))
-            feats = pa.ListArray.from_arrays(offsets, pa.array(block.reshape(-1)))
-            yield pa.RecordBatch.from_arrays(b.columns + [feats], names=b.schema.names + ["features"])
 
-    return df.mapInArrow(run, out_schema)
+def embed(df: DataFrame, word_col: str = "word", width: int = WIDTH) -> DataFrame:
+    """Add ``features``, an array of ``width`` floats; text without words, or null, gives zeros."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(word_col, F.lit(""))), F.lit(WORD), F.lit(0))
+    counted = HashingTF(numFeatures=width, inputCol="_words", outputCol="_counts").transform(df.withColumn("_words", words))
+    scaled = Normalizer(inputCol="_counts", outputCol="_scaled").transform(counted)
+    return scaled.withColumn("features", vector_to_array("_scaled", "float32")).drop("_words", "_counts", "_scaled")

@@ -15,30 +15,27 @@ Rules (weights are integer hundredths, so sums stay exact):
   negative, neutral or positive by the sign of ``sum(p)``; neutral means
   exactly zero.
 
-Two plans compute the same scores.  The default looks tokens up inside
-native higher-order functions against the lexicon held as literal maps: no
-shuffle, no Python.  It needs the lexicon on the driver, so it is used only
-when the valid lexicon is proven to hold at most ``LOOKUP_TERM_LIMIT`` terms;
-larger lexicons use a broadcast join on exploded tokens and a grouped sum.
+Tokens are looked up in the lexicon by native expressions: no shuffle, no
+Python, and the same plan for batches, streams and lexicons of any size.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poststream.functions import text
-from poststream.operators.common import bounded_broadcast, evaluate_once
+from poststream.operators.common import bounded_broadcast
 
 _log = logging.getLogger(__name__)
 
 KINDS = ("opinion", "intensifier", "negator")
 TERM_FORM = r"\A[a-z]+('[a-z]+)?\z"
-LOOKUP_TERM_LIMIT = 5_000
 NEUTRAL_MULTIPLIER = 100
 WEIGHT_CAP = 10_000
 
@@ -84,56 +81,59 @@ def usable_lexicon(lexicon: DataFrame) -> DataFrame:
     )
 
 
+ENTRY = "struct<polarity:bigint,subjectivity:bigint,intensity:bigint,negator:boolean>"
+
+
 @dataclass(frozen=True)
-class LexiconMaps:
-    opinions: dict
-    intensifiers: dict
-    negators: tuple
+class Lexicon:
+    """Usable terms as one constant column: ``buckets`` small maps, a term's map chosen by its CRC-32.
+
+    A map is searched from end to end, so one map per term on average keeps a
+    lookup as fast in a large lexicon as in a small one.
+    """
 
-    def opinion_terms(self) -> list[str]:
-        return sorted(self.opinions)
+    maps: Column
+    buckets: int
 
+    def find(self, term: Column) -> Column:
+        """The entry of ``term``, or null."""
+        return F.try_element_at(F.get(self.maps, (F.crc32(term) % self.buckets).cast("int")), term)
 
-def warn_lexicon_problems(lexicon: DataFrame, show: int = 100) -> int:
-    """Log a warning for lexicon rows that break the rules; returns how many were shown.
+
+def warn_lexicon_problems(lexicon: DataFrame) -> int:
+    """Log a warning for each rule that lexicon rows break, with an example; returns how many rows do.
 
     Rows of an unknown kind or without the weights their kind needs are not
     used; terms that are not lower-case words are kept but can never match.
     """
-    bad = lexicon_problems(lexicon).where(F.col("problem").isNotNull()).select("term", "kind", "problem").limit(show).collect()
-    for r in bad:
-        _log.warning("lexicon row %r (%s) breaks a rule: %s", r.term, r.kind, r.problem)
-    return len(bad)
+    bad = lexicon_problems(lexicon).where(F.col("problem").isNotNull())
+    found = bad.groupBy("problem").agg(F.count("*").alias("rows"), F.min("term").alias("example")).collect()
+    for r in found:
+        _log.warning("%d lexicon rows break a rule: %s (such as %r)", r.rows, r.problem, r.example)
+    return sum(r.rows for r in found)
 
 
-def collect_lexicon(lexicon: DataFrame, limit: int = LOOKUP_TERM_LIMIT) -> LexiconMaps | None:
-    """The usable lexicon as Python maps, or None when it exceeds ``limit`` terms.
+def load_lexicon(lexicon: DataFrame) -> Lexicon:
+    """Read the usable lexicon into the query itself.
 
-    Every scoring path loads the lexicon through here, so rows that break
-    the lexicon rules are reported (as warnings) before any scoring starts.
+    A lexicon is a dictionary of one language, which doesn't grow with the
+    messages; every task holds it whole.  Rows that break the lexicon's rules
+    are reported as warnings before any scoring starts.
     """
     warn_lexicon_problems(lexicon)
-    rows = usable_lexicon(lexicon).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    opinions, intensifiers, negators = {}, {}, []
-    for r in rows:
+    entries: dict[str, dict] = {}
+    for r in usable_lexicon(lexicon).toLocalIterator():
+        entry = entries.setdefault(r.term, {})
         if r.kind == "opinion":
-            opinions[r.term] = (int(r.polarity), int(r.subjectivity))
+            entry |= {"polarity": int(r.polarity), "subjectivity": int(r.subjectivity)}
         elif r.kind == "intensifier":
-            intensifiers[r.term] = int(r.intensity)
+            entry["intensity"] = int(r.intensity)
         else:
-            negators.append(r.term)
-    return LexiconMaps(opinions, intensifiers, tuple(sorted(negators)))
-
-
-def _literal_map(d: dict, value) -> Column:
-    if not d:
-        return F.create_map().cast("map<string,bigint>")
-    pairs = []
-    for k in sorted(d):
-        pairs += [F.lit(k), value(d[k])]
-    return F.create_map(*pairs)
+            entry["negator"] = True
+    maps: list[dict] = [{} for _ in range(max(1, len(entries)))]
+    for term, entry in entries.items():
+        maps[zlib.crc32(term.encode()) % len(maps)][term] = entry
+    return Lexicon(F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{ENTRY}>>"), len(maps))
 
 
 def _label(sum_p: Column) -> Column:
@@ -155,38 +155,25 @@ def _token_score(pol: Column, subj: Column, mult: Column, negated: Column) -> tu
     return p.cast("bigint"), s.cast("bigint")
 
 
-def opinion_hits(toks: Column, lex: LexiconMaps) -> Column:
-    """Array of ``struct<term, p, s>`` for every opinion token of ``toks``."""
-    op_map = _literal_map(lex.opinions, lambda v: F.struct(F.lit(v[0]).cast("bigint").alias("pol"), F.lit(v[1]).cast("bigint").alias("subj")))
-    int_map = _literal_map(lex.intensifiers, lambda v: F.lit(v).cast("bigint"))
-    negs = list(lex.negators)
-    terms = lex.opinion_terms()
-
-    def is_negator(c: Column) -> Column:
-        return F.coalesce(c.isin(*negs), F.lit(False)) if negs else F.lit(False)
-
-    def score(x: Column) -> Column:
-        prev1 = F.get(toks, x["i"] - 1)
-        prev2 = F.get(toks, x["i"] - 2)
-        intensity = F.try_element_at(int_map, F.coalesce(prev1, F.lit("")))
-        negated = is_negator(prev1) | (intensity.isNotNull() & is_negator(prev2))
-        w = F.try_element_at(op_map, x["t"])
-        p, s = _token_score(w["pol"], w["subj"], F.coalesce(intensity, F.lit(NEUTRAL_MULTIPLIER).cast("bigint")), negated)
-        return F.struct(x["t"].alias("term"), p.alias("p"), s.alias("s"))
-
-    if not terms:
-        return F.array().cast("array<struct<term:string,p:bigint,s:bigint>>")
-    indexed = F.transform(toks, lambda t, i: F.struct(t.alias("t"), i.alias("i")))
-    return F.transform(F.filter(indexed, lambda x: x["t"].isin(*terms)), score)
-
-
-def score_sums(toks: Column, lex: LexiconMaps) -> Column:
+def score_sums(found: Column) -> Column:
     """``struct<sp, ss, n>``: integer sums of p and s and the opinion count.
 
-    ``toks`` must be a column reference (materialized tokens), not the token
-    expression itself: the lambdas index into it for every opinion hit.
+    ``found`` holds the lexicon entry (or null) of every token.  It must be a
+    column reference, not the lookup itself: the lambdas index into it for
+    every opinion token.
     """
-    hits = opinion_hits(toks, lex)
+
+    def weigh(x: Column) -> Column:
+        before, earlier = F.get(found, x["i"] - 1), F.get(found, x["i"] - 2)
+        intensity = before["intensity"]
+        negated = F.coalesce(before["negator"], F.lit(False)) | (intensity.isNotNull() & F.coalesce(earlier["negator"], F.lit(False)))
+        p, s = _token_score(
+            x["e"]["polarity"], x["e"]["subjectivity"], F.coalesce(intensity, F.lit(NEUTRAL_MULTIPLIER).cast("bigint")), negated
+        )
+        return F.struct(p.alias("p"), s.alias("s"))
+
+    indexed = F.transform(found, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
+    hits = F.transform(F.filter(indexed, lambda x: x["e"]["polarity"].isNotNull()), weigh)
     zero = F.lit(0).cast("bigint")
     return F.aggregate(
         hits,
@@ -195,52 +182,17 @@ def score_sums(toks: Column, lex: LexiconMaps) -> Column:
     )
 
 
-def score_by_lookup(df: DataFrame, lex: LexiconMaps, word_col: str = "word") -> DataFrame:
-    """Lookup plan.  Tokens and the integer sums each get their own column so
-    that the label and both scores, which read the sums in several
-    conditional branches, never evaluate the token lookups twice."""
-    with_tokens = df.withColumn("_toks", text.tokens(F.col(word_col)))
-    with_sums = with_tokens.withColumn("_sums", score_sums(F.col("_toks"), lex))
-    sums = F.col("_sums")
-    return with_sums.withColumns(_finish(sums["sp"], sums["ss"], sums["n"])).drop("_sums", "_toks")
-
+def score(df: DataFrame, lexicon: Lexicon, word_col: str = "word") -> DataFrame:
+    """Append polarity, polarity_score and subjectivity.
 
-def score_by_join(df: DataFrame, lexicon: DataFrame, key: Sequence[str], word_col: str = "word") -> DataFrame:
-    """Join plan for lexicons too large to inline: explode tokens, join, sum.
-
-    ``key`` must identify a row of ``df``.  The lexicon side is broadcast only
-    below the proven size bound.
+    The entries and the integer sums each get their own column so that the
+    label and both scores, which read the sums in several conditional
+    branches, never evaluate the token lookups twice.
     """
-    usable = usable_lexicon(lexicon)
-    ops = bounded_broadcast(usable.where(F.col("kind") == "opinion").select(F.col("term").alias("t"), F.col("polarity").cast("bigint").alias("pol"), F.col("subjectivity").cast("bigint").alias("subj")))
-    ints = bounded_broadcast(usable.where(F.col("kind") == "intensifier").select(F.col("term").alias("p1"), F.col("intensity").cast("bigint").alias("intensity")))
-    negs = usable.where(F.col("kind") == "negator").select("term")
-    neg1 = bounded_broadcast(negs.select(F.col("term").alias("p1"), F.lit(True).alias("neg1")))
-    neg2 = bounded_broadcast(negs.select(F.col("term").alias("p2"), F.lit(True).alias("neg2")))
-    with_tokens = evaluate_once(df.select(*key, word_col), text.tokens(F.col(word_col)), "_toks")
-    toks = F.col("_toks")
-    triples = F.transform(toks, lambda t, i: F.struct(t.alias("t"), F.get(toks, i - 1).alias("p1"), F.get(toks, i - 2).alias("p2")))
-    exploded = with_tokens.select(*key, F.inline(triples))
-    hits = (
-        exploded.join(ops, "t")
-        .join(ints, "p1", "left")
-        .join(neg1, "p1", "left")
-        .join(neg2, "p2", "left")
-    )
-    negated = F.coalesce(F.col("neg1"), F.lit(False)) | (F.col("intensity").isNotNull() & F.coalesce(F.col("neg2"), F.lit(False)))
-    p, s = _token_score(F.col("pol"), F.col("subj"), F.coalesce(F.col("intensity"), F.lit(NEUTRAL_MULTIPLIER).cast("bigint")), negated)
-    sums = hits.groupBy(*key).agg(F.sum(p).alias("_sp"), F.sum(s).alias("_ss"), F.count(F.lit(1)).alias("_n"))
-    joined = df.join(sums, list(key), "left")
-    sp, ss, n = (F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("_sp", "_ss", "_n"))
-    return joined.withColumns(_finish(sp, ss, n)).drop("_sp", "_ss", "_n")
-
-
-def score(df: DataFrame, lexicon: DataFrame, key: Sequence[str], word_col: str = "word") -> DataFrame:
-    """Append polarity, polarity_score and subjectivity, picking the plan by lexicon size."""
-    lex = collect_lexicon(lexicon)
-    if lex is not None:
-        return score_by_lookup(df, lex, word_col)
-    return score_by_join(df, lexicon, key, word_col)
+    found = df.withColumn("_found", F.transform(text.tokens(F.col(word_col)), lexicon.find))
+    summed = found.withColumn("_sums", score_sums(F.col("_found")))
+    sums = F.col("_sums")
+    return summed.withColumns(_finish(sums["sp"], sums["ss"], sums["n"])).drop("_sums", "_found")
 
 
 def opinion_term_occurrences(df: DataFrame, lexicon: DataFrame, word_col: str = "word") -> DataFrame:
@@ -255,38 +207,3 @@ def unknown_token_occurrences(df: DataFrame, lexicon: DataFrame, word_col: str =
     toks = text.tokens(F.col(word_col))
     terms = bounded_broadcast(usable_lexicon(lexicon).select(F.col("term").alias("token")).distinct())
     return df.select(F.explode(toks).alias("token")).join(terms, "token", "left_anti")
-
-
-def score_with(df: DataFrame, make_scorer, word_col: str = "word") -> DataFrame:
-    """Score with a caller-supplied analyzer instead of the lexicon rules.
-
-    ``make_scorer()`` is called once per task and returns a function
-    ``text -> (polarity, subjectivity)`` (for example a wrapper around an
-    installed sentiment library).  Texts travel in Arrow batches; the label
-    follows the sign of the returned polarity, exactly zero being neutral.
-    """
-    from pyspark.sql import types as T
-
-    out = T.StructType(df.schema.fields + [
-        T.StructField("polarity", T.StringType()),
-        T.StructField("polarity_score", T.DoubleType()),
-        T.StructField("subjectivity", T.DoubleType()),
-    ])
-
-    def run(batches):
-        import pyarrow as pa
-
-        scorer = make_scorer()
-        for b in batches:
-            pols, subs, labels = [], [], []
-            for t in b.column(word_col).to_pylist():
-                if t is None:
-                    pols.append(None), subs.append(None), labels.append(None)
-                    continue
-                p, s = scorer(t)
-                pols.append(float(p)), subs.append(float(s))
-                labels.append("negative" if p < 0 else "neutral" if p == 0 else "positive")
-            cols = b.columns + [pa.array(labels, pa.string()), pa.array(pols, pa.float64()), pa.array(subs, pa.float64())]
-            yield pa.RecordBatch.from_arrays(cols, names=b.schema.names + ["polarity", "polarity_score", "subjectivity"])
-
-    return df.mapInArrow(run, out)

@@ -181,16 +181,14 @@ def kmeans_assign_new(spark: SparkSession, data_dir: str, cutoff: str = "2026-05
     return assigned.select(*POSITION, F.col("label").cast("int"), "distance")
 
 
-def embed_messages(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
-    """Each cleaned message text as a 384-wide vector, embedded in batches."""
-    return embedding.embed(clean_text_only(spark, data_dir), make_predict_fn=make_predict_fn).select(
-        *POSITION, "word", "features"
-    )
+def embed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned message text as a 384-wide vector of hashed word counts."""
+    return embedding.embed(clean_text_only(spark, data_dir)).select(*POSITION, "word", "features")
 
 
-def cluster_pass_text(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
+def cluster_pass_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clustering pass from message text: clean, embed, 3-means, 2-D PCA."""
-    vecs = embed_messages(spark, data_dir, make_predict_fn).select(
+    vecs = embed_messages(spark, data_dir).select(
         *POSITION, F.col("features").cast("array<double>").alias("features")
     )
     return cluster_points(vecs)

@@ -62,7 +62,8 @@ def index_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescored(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.index_docs(spark, data_dir)
-    s = sentiment.score(docs.withColumnRenamed("polarity", "old_polarity"), tables.lexicon(spark, data_dir), ["doc_id"])
+    lexicon = sentiment.load_lexicon(tables.lexicon(spark, data_dir))
+    s = sentiment.score(docs.withColumnRenamed("polarity", "old_polarity"), lexicon)
     return s.withColumn("changed", ~F.col("old_polarity").eqNullSafe(F.col("polarity")))
 
 

@@ -18,7 +18,7 @@ SCORED = [*POSITION, "Hashtag", "word", "timestamp", "polarity", "polarity_score
 def scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, scored messages; keeps ``log_time`` for time bucketing."""
     cleaned = clean_keyed_frame(spark, data_dir)
-    return sentiment.score(cleaned, tables.lexicon(spark, data_dir), POSITION)
+    return sentiment.score(cleaned, sentiment.load_lexicon(tables.lexicon(spark, data_dir)))
 
 
 def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Score logged messages continuously and write them to the search index.
 
-Positions are deduplicated in the state store, so repeated log rows are
-indexed once; each document's id is its log position, and the index sink
-overwrites a replayed batch, so restarts never add documents.
+Each document's id is its log position, so a position repeated in a later batch
+or after a restart replaces its document instead of adding one.
 """
 
 from __future__ import annotations
@@ -24,17 +23,9 @@ def doc_id(topic, partition, offset):
     return F.concat_ws("-", topic, partition.cast("string"), offset.cast("string"))
 
 
-def score_batch(batch: DataFrame, lexicon: DataFrame, lex: sentiment.LexiconMaps | None = None) -> DataFrame:
-    """Decode, clean and score one batch of log rows into index documents.
-
-    ``lex`` is the lexicon already collected (when small enough); otherwise
-    the join plan runs against ``lexicon``.
-    """
-    cleaned = logops.clean_keyed(logops.decode(batch))
-    if lex is not None:
-        scored = sentiment.score_by_lookup(cleaned, lex)
-    else:
-        scored = sentiment.score_by_join(cleaned, lexicon, POSITION)
+def score_batch(batch: DataFrame, lexicon: sentiment.Lexicon) -> DataFrame:
+    """Decode, clean and score one batch of log rows into index documents."""
+    scored = sentiment.score(logops.clean_keyed(logops.decode(batch)), lexicon)
     return scored.select(doc_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"), *DOC_COLUMNS[1:])
 
 
@@ -56,13 +47,12 @@ def start_scoring(
     """
     if not elasticsearch:
         storage.guard_fresh_start(spark, checkpoint, index_path)
-    lexicon = lexicon.cache()
-    lex = sentiment.collect_lexicon(lexicon)
+    terms = sentiment.load_lexicon(lexicon)
     rows = log_stream.select(*POSITION, "key", "value", "timestamp")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A position repeated in a later batch writes the same document again.
-        docs = score_batch(batch.dropDuplicates(POSITION), lexicon, lex)
+        docs = score_batch(batch.dropDuplicates(POSITION), terms)
         if output_partitions:
             docs = docs.repartition(output_partitions)
         if elasticsearch:

@@ -59,18 +59,12 @@ def start_daily_upsert(
 ) -> StreamingQuery:
     """Merge each batch's sums into ``table``; new progress needs a new table."""
     storage.guard_fresh_start(spark, checkpoint, table)
-    lexicon = lexicon.cache()
-    lex = sentiment.collect_lexicon(lexicon)
+    terms = sentiment.load_lexicon(lexicon)
     positions = log_stream.select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        cleaned = logops.clean_keyed(logops.decode(batch))
-        if lex is not None:
-            scored = sentiment.score_by_lookup(cleaned, lex)
-        else:
-            scored = sentiment.score_by_join(cleaned, lexicon, POSITION)
-        delta = daily_sums(scored)
+        delta = daily_sums(sentiment.score(logops.clean_keyed(logops.decode(batch)), terms))
         merged = merge(read_version(s, table, batch_id - 1), delta)
         merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={batch_id}")
 

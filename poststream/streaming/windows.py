@@ -27,11 +27,7 @@ WINDOW_COLUMNS = ["Hashtag", "window_start", "messages", "positive", "negative",
 
 
 def _scored(positions: DataFrame, lexicon: DataFrame) -> DataFrame:
-    lex = sentiment.collect_lexicon(lexicon)
-    if lex is None:
-        raise ValueError("lexicon too large to score inside a streaming aggregation")
-    cleaned = logops.clean_keyed(logops.decode(positions))
-    return sentiment.score_by_lookup(cleaned, lex)
+    return sentiment.score(logops.clean_keyed(logops.decode(positions)), sentiment.load_lexicon(lexicon))
 
 
 def _counts(scored: DataFrame) -> DataFrame:

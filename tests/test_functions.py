@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poststream import schemas
 from poststream.functions import tags, text, times
-from poststream.operators import sentiment
+from poststream.operators import embedding, sentiment
 
 CLEANING = [
     ("RT @ann: good #Film https://t.example/1", "  good Film "),
@@ -50,14 +50,14 @@ PHRASES = [
 ]
 
 
-@pytest.mark.parametrize("plan", ["lookup", "join"])
-def test_scoring_examples(spark, plan):
-    lex = spark.createDataFrame(LEXICON, schemas.LEXICON)
+@pytest.mark.parametrize("more_terms", [0, 20_000])
+def test_scoring_examples(spark, more_terms):
+    filler = spark.range(more_terms).selectExpr(
+        "concat('x', translate(id, '0123456789', 'abcdefghij'))", "'opinion'", "1", "1", "CAST(NULL AS INT)"
+    )
+    lex = spark.createDataFrame(LEXICON, schemas.LEXICON).union(filler)
     df = spark.createDataFrame([(i, p[0]) for i, p in enumerate(PHRASES)], "i int, word string")
-    if plan == "lookup":
-        out = sentiment.score_by_lookup(df, sentiment.collect_lexicon(lex))
-    else:
-        out = sentiment.score_by_join(df, lex, ["i"])
+    out = sentiment.score(df, sentiment.load_lexicon(lex))
     got = {r.i: (round(r.polarity_score, 9), round(r.subjectivity, 9), r.polarity) for r in out.collect()}
     assert got == {i: (p[1], p[2], p[3]) for i, p in enumerate(PHRASES)}
 
@@ -121,14 +121,15 @@ def test_blank_words(spark):
     assert [r.b for r in df.select(text.is_blank(F.col("w")).alias("b")).collect()] == [True, True, False, False]
 
 
-def test_caller_supplied_scorer(spark):
-    def make_scorer():
-        # a made-up analyzer for the test: +0.5 per "good", -0.5 per "bad"
-        def score(t):
-            words = t.lower().split()
-            return 0.5 * words.count("good") - 0.5 * words.count("bad"), 0.25
-        return score
+def test_lexicon_problems_are_all_counted(spark):
+    rows = [(f"term{i}", "opinion", 1, 1, None) for i in range(1500)]
+    assert sentiment.warn_lexicon_problems(spark.createDataFrame(rows + LEXICON, schemas.LEXICON)) == 1500
 
-    df = spark.createDataFrame([(1, "good good"), (2, "good bad"), (3, "bad"), (4, None)], "i int, word string")
-    got = {r.i: (r.polarity, r.polarity_score, r.subjectivity) for r in sentiment.score_with(df, make_scorer).collect()}
-    assert got == {1: ("positive", 1.0, 0.25), 2: ("neutral", 0.0, 0.25), 3: ("negative", -0.5, 0.25), 4: (None, None, None)}
+
+def test_hashed_embeddings(spark):
+    df = spark.createDataFrame([("Été good good",), ("good ÉTÉ, good!",), ("",), (None,), ("bad",)], "word string")
+    rows = [r.features for r in embedding.embed(df).collect()]
+    assert {len(r) for r in rows} == {embedding.WIDTH}
+    assert [round(sum(x * x for x in r), 5) for r in rows] == [1, 1, 0, 0, 1]
+    assert rows[0] == rows[1] != rows[4]
+    assert sorted(x for x in rows[0] if x) == pytest.approx([1 / 5**0.5, 2 / 5**0.5])
