@@ -41,6 +41,21 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def ranked(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, ... in ``order`` without bringing them to one task.
+
+    The sorted rows are kept, so that both passes see the same partitions; only
+    the number of rows per partition is summed up in one place.
+    """
+    place = F.monotonically_increasing_id()  # the partition, then the row within it in the low 33 bits
+    placed = df.orderBy(*order).withColumn("_place", place).withColumn("_part", F.shiftright("_place", 33)).persist()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_rows"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return placed.join(F.broadcast(starts), "_part").withColumn(name, number).drop("_place", "_part", "_start")
+
+
 def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Add ``name`` = ``expr``, computed exactly once per row.
 

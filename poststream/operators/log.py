@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poststream.functions import payload, text, times
-from poststream.operators.common import evaluate_once
+from poststream.operators.common import evaluate_once, ranked
 from poststream.schemas import POSITION
 
 
@@ -84,13 +84,9 @@ def event_times(decoded: DataFrame) -> DataFrame:
 def key_skew(positions: DataFrame) -> DataFrame:
     """Messages, share and rank per decoded key (null keys form one row)."""
     counts = positions.groupBy("Hashtag").agg(F.count(F.lit(1)).alias("messages"))
-    # The share and the rank are global over one row per distinct key; keys
-    # are watched tags (and their dirty spellings), so this table is small.
-    total = F.sum("messages").over(Window.partitionBy())
-    rank = F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("Hashtag").asc_nulls_last()))
-    return counts.select(
-        "Hashtag", "messages", (F.col("messages") / total).alias("share"), rank.cast("int").alias("rank")
-    )
+    total = counts.agg(F.sum("messages").alias("total"))  # one row
+    rows = ranked(counts.crossJoin(F.broadcast(total)), [F.col("messages").desc(), F.col("Hashtag").asc_nulls_last()])
+    return rows.select("Hashtag", "messages", (F.col("messages") / F.col("total")).alias("share"), F.col("rank").cast("int"))
 
 
 def retry_duplicates(positions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poststream import schemas
+from poststream.sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,6 +26,15 @@ def log_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return file_stream(spark, path, schemas.MESSAGE_LOG, max_files_per_trigger=max_files_per_trigger)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of them.
+
+    Spark takes a plain path for a folder, so the path is written as a pattern
+    that only this table matches.
+    """
+    return file_stream(spark, table_path(data_dir, name).removesuffix("parquet") + "{parquet}", schemas.TABLES[name])
+
+
 def kafka_log_stream(
     spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest", **options
 ) -> DataFrame:

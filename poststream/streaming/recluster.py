@@ -1,8 +1,8 @@
 """Refit clusters and the 2-D projection on all stored vectors, per pass.
 
 Each micro-batch (at most one per trigger interval, 30 seconds by default)
-stores its new vectors under ``store/batch_id=N`` -- overwritten on replay --
-then refits on every distinct position stored so far and writes one snapshot
+stores the positions not seen before under ``store/batch_id=N`` -- overwritten on
+replay -- then refits on everything stored so far and writes one snapshot
 under ``snapshots/hashtag=H/pass=N``.  A pass with no new rows, or fewer than
 three distinct vectors, writes no snapshot and raises no error.
 """
@@ -22,10 +22,11 @@ ALL_TAGS = "__all__"
 PERIOD = "30 seconds"
 
 
-def _history(spark: SparkSession, store: str, upto: int) -> DataFrame:
+def _history(spark: SparkSession, store: str, upto: int) -> DataFrame | None:
+    """The vectors that batches up to ``upto`` stored, or None when there are none."""
     ids = [i for i in storage.numbered(spark, store, "batch_id") if i <= upto]
     paths = [f"{store.rstrip('/')}/batch_id={i}" for i in ids]
-    return spark.read.parquet(*paths).select(*POSITION, "features").distinct()
+    return spark.read.parquet(*paths).select(*POSITION, "features") if paths else None
 
 
 def refit_pass(spark: SparkSession, history: DataFrame) -> DataFrame | None:
@@ -57,6 +58,9 @@ def start_recluster(
         if positions_of_tag is not None:
             new = new.join(positions_of_tag, POSITION, "left_semi")
         new = new.distinct()
+        known = _history(batch.sparkSession, store, batch_id - 1)
+        if known is not None:
+            new = new.join(known, POSITION, "left_anti")
         if new.isEmpty():
             return
         new.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")

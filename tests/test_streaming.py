@@ -13,7 +13,7 @@ from poststream import schemas
 from poststream.operators import feed, watchlist as wl
 from poststream.sinks import index as index_sink
 from poststream.sources import streams
-from poststream.streaming import recluster, routing, scoring, upsert, windows
+from poststream.streaming import recluster, routing, scoring, storage, upsert, windows
 
 T0 = datetime(2026, 5, 4, tzinfo=timezone.utc)
 
@@ -162,6 +162,12 @@ def test_recluster_skips_small_passes_and_covers_history(spark):
     assert sorted(snap) == [0, 1, 10, 11, 12, 13]
     assert snap[0] == snap[1] and snap[10] == snap[11] and snap[12] == snap[13]
     assert len({snap[0], snap[10], snap[12]}) == 3
+    # Positions that arrive again are neither stored again nor worth a new pass.
+    stored, passes = spark.read.parquet(f"{root}/rc/store").count(), storage.numbered(spark, f"{root}/rc/snapshots/hashtag=__all__", "pass")
+    spark.createDataFrame(rows2, schemas.POST_VECTORS).coalesce(1).write.mode("append").parquet(incoming)
+    recluster.start_recluster(spark, streams.vector_file_stream(spark, incoming), f"{root}/rc", f"{root}/ck").awaitTermination()
+    assert spark.read.parquet(f"{root}/rc/store").count() == stored == 6
+    assert storage.numbered(spark, f"{root}/rc/snapshots/hashtag=__all__", "pass") == passes
 
 
 def test_elasticsearch_options_key_documents_by_id():
