@@ -14,8 +14,9 @@ from functools import lru_cache
 import sentencepiece
 
 SPACE = "▁"  # how the vocabulary writes a space
-# A text's units: no piece reaches over a space or line break into the next unit.
-UNITS = re.compile(r"[ \n]?[^ \n]+|[ \n]")
+# A text's units: no piece has a line break, or a space after another character.  Spaces in a row share pieces, and
+# the last may belong to the word after them.
+UNITS = re.compile(r" *[^ \n]+| +|\n")
 
 
 class Pieces:
