@@ -32,6 +32,8 @@ class Pieces:
             self.ids[piece], self.text[i] = i, piece.encode()
             self.scores[piece] = -round(1000 * (math.log(rank) + total))
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
+        # Control pieces have no text; an unknown one shows as SentencePiece writes it.
+        self.text |= {i: " ⁇ ".encode() if model.is_unknown(i) else b"" for i in ids if i not in self.text}
         # Every end of a piece; the score is None where it isn't a piece itself.
         self.ends = {p[i:]: self.scores.get(p[i:]) for p in self.ids for i in range(len(p))}
         self.byte_score = min(self.scores.values()) - 1000
@@ -53,7 +55,7 @@ class Pieces:
         return size * self.byte_score, size
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.text.__getitem__, ids)).decode()
+        return b"".join(map(self.text.__getitem__, ids)).decode(errors="replace")
 
 
 @lru_cache(1)

@@ -125,6 +125,14 @@ def encode(df: DataFrame, model_file: str, count: int = 2, text: str = "text") -
     return add_columns(df, text, "encodings array<struct<score: long, ids: array<int>>>", compute)
 
 
-def decode_ids(model_file: str, ids: list[int] | None) -> str:
-    """The text that a segmentation stands for."""
-    return pieces(model_file).decode(ids or [])
+def decode(df: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
+    """Add ``decoded``: the text that each list of piece ids stands for; null ids are an empty text.
+
+    All rows and other columns stay; a column named ``decoded`` is replaced.
+    """
+
+    def compute(lists: pa.Array) -> dict[str, pa.Array]:
+        vocabulary = pieces(model_file)
+        return {"decoded": pa.array([vocabulary.decode(own or []) for own in lists.to_pylist()], pa.string())}
+
+    return add_columns(df, ids, "decoded string", compute)

@@ -48,8 +48,9 @@ _CODES_NO_CASE[65:91] = _CODES[97:123]
 
 
 def blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+    """Cut a batch into runs of rows with about ``size`` bytes of text, or list items; a longer row stands alone."""
+    values = batch.column(column)
+    lengths = pc.fill_null(pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values), 0)
     ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
     start, done = 0, 0
     while start < len(ends):
