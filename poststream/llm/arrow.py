@@ -17,6 +17,14 @@ def without(df: DataFrame, added: StructType, *needed: str) -> DataFrame:
     return df.drop(*(c for c in df.columns if c.lower() in taken))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called so in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def add_columns(
     df: DataFrame, text: str, ddl: str, compute: Callable[[pa.Array], Mapping[str, object]], size: int = BLOCK_BYTES
 ) -> DataFrame:
