@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poststream.functions import times
-from poststream.operators import sentiment
+from poststream.operators import repair, sentiment
+from poststream.plans.log import clean_keyed_frame
+from poststream.schemas import POSITION
+from poststream.session import fresh_dir
+from poststream.sinks import versions
 from poststream.sources import tables
 
 MESSAGE = ["Hashtag", "word", "timestamp"]
@@ -86,3 +90,42 @@ def index_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(flipped).alias("flipped"),
     )
     return agg.select("Hashtag", "docs", "agree", (F.col("agree") / F.col("docs")).alias("agreement"), "flipped")
+
+
+def held_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the live index with the log positions they were written from."""
+    return tables.index_positions(spark, data_dir).withColumn("doc_id", F.col("doc_no").cast("string"))
+
+
+def index_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a repaired version of the index, switch readers to it, and return the changes that it took.
+
+    A second repair, of the version written here, finds nothing to change.
+    """
+    index = fresh_dir(spark, "repaired-index")
+    versions.add(held_documents(spark, data_dir), index)
+    changes = repair_index(spark, data_dir, index)
+    return changes.select("action", *POSITION, "doc_no", *repair.CHANGED)
+
+
+def repair_index(spark: SparkSession, data_dir: str, index: str) -> DataFrame:
+    """Bring the live version of ``index`` in line with the log; returns the changes, which are kept beside it."""
+    documents = versions.read(spark, index)
+    lexicon = sentiment.load_lexicon(tables.lexicon(spark, data_dir))
+    folder = fresh_dir(spark, "index-changes")
+    repair.index_changes(clean_keyed_frame(spark, data_dir), lexicon, documents).write.parquet(folder)
+    changes = spark.read.parquet(folder)
+    if not changes.isEmpty():
+        repaired = repair.apply_changes(documents, changes)
+        versions.add(repaired.withColumn("doc_id", F.col("doc_no").cast("string")), index)
+    return changes
+
+
+def index_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored log messages that the index lacks, per hashtag and day of the log time."""
+    indexed = tables.index_positions(spark, data_dir).select(*POSITION).distinct().withColumn("indexed", F.lit(1))
+    messages = clean_keyed_frame(spark, data_dir).join(indexed, POSITION, "left")
+    counts = messages.groupBy("Hashtag", times.utc_date(F.col("log_time")).alias("day")).agg(
+        F.count("*").alias("messages"), F.count_if(F.col("indexed").isNull()).alias("missing")
+    )
+    return counts.where("missing > 0")

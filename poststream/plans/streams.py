@@ -13,9 +13,11 @@ from poststream.operators import watchlist as wl
 from poststream.plans.clusters import log_hashtags
 from poststream.schemas import POSITION
 from poststream.session import fresh_dir
+from poststream.plans.index import held_documents
 from poststream.sinks import index as index_sink
+from poststream.sinks import versions
 from poststream.sources import streams, tables
-from poststream.streaming import recluster, routing, scoring, upsert, windows
+from poststream.streaming import alerts, rebuild, recluster, routing, scoring, upsert, windows
 
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,26 @@ def sentiment_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_sink.read_index(spark, index).select(*scoring.DOC_COLUMNS)
 
 
+def sentiment_fresh_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the search index by one scored anew from the whole log; ``old_docs`` counts what each document replaces.
+
+    The index at first holds the documents of ``index_positions``, which stay readable until the switch.
+    """
+    index = fresh_dir(spark, "search-index")
+    versions.add(held_documents(spark, data_dir), index)
+    old = versions.read(spark, index)
+    log = streams.table_stream(spark, data_dir, "message_log")
+    rebuild.fresh_start(spark, log, tables.lexicon(spark, data_dir), index)
+    replaced = old.groupBy(scoring.doc_id(*map(F.col, POSITION)).alias("doc_id")).agg(F.count("*").alias("old_docs"))
+    docs = versions.read(spark, index).join(replaced, "doc_id", "left")
+    return docs.select(*scoring.DOC_COLUMNS, F.coalesce("old_docs", F.lit(0)).alias("old_docs"))
+
+
+def sentiment_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for hashtags that turned clearly more negative than in the week before."""
+    return alerts.read_alerts(spark, _score_log(spark, data_dir, alerts.start_alerts, "alerts"))
+
+
 def windowed_tag_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sentiment counts per hashtag and ten minutes."""
     return windows.read_running_counts(spark, _score_log(spark, data_dir, windows.start_running_counts, "running-counts"))

@@ -59,6 +59,14 @@ INDEX_DOCS = T.StructType([
     T.StructField("subjectivity", T.StringType()),
 ])
 
+INDEX_POSITIONS = T.StructType([
+    T.StructField("doc_no", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("indexed_at", T.TimestampType()),
+])
+
 TABLES = {
     "feed_lines": FEED_LINES,
     "message_log": MESSAGE_LOG,
@@ -67,6 +75,7 @@ TABLES = {
     "post_vectors": POST_VECTORS,
     "offset_commits": OFFSET_COMMITS,
     "index_docs": INDEX_DOCS,
+    "index_positions": INDEX_POSITIONS,
 }
 
 # The message payload the router writes and the consumers parse.

@@ -3,16 +3,15 @@
 ``elasticsearch_options`` gives the connector settings for a real index
 (document id mapped from ``doc_id``, upsert writes).  The file-backed index
 used without a search cluster keeps each micro-batch in its own
-``batch_id=N`` folder, overwritten when the batch is replayed; readers keep
-the latest copy of every ``doc_id``.
+``batch_id=N`` folder, overwritten when the batch is replayed, and merges older
+ones; readers keep the latest copy of every ``doc_id``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from poststream.streaming import storage
+from poststream.streaming import batches
 
 
 def elasticsearch_options(index: str, nodes: str, port: int = 9200, ssl: bool = False, wan_only: bool = True) -> dict:
@@ -29,7 +28,7 @@ def elasticsearch_options(index: str, nodes: str, port: int = 9200, ssl: bool =
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch of documents; a replay of the batch replaces it."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    batches.write(batch, path, batch_id, ["doc_id"])
 
 
 def write_batch_elasticsearch(batch: DataFrame, options: dict) -> None:
@@ -38,8 +37,7 @@ def write_batch_elasticsearch(batch: DataFrame, options: dict) -> None:
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """Current documents: the copy from the latest batch for every doc_id."""
-    if not storage.numbered(spark, path, "batch_id"):
+    docs = batches.read(spark, path, ["doc_id"])
+    if docs is None:
         raise FileNotFoundError(f"no index batches under {path}")
-    docs = spark.read.parquet(path)
-    latest = Window.partitionBy("doc_id").orderBy(F.col("batch_id").desc())
-    return docs.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
+    return docs

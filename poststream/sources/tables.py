@@ -42,3 +42,7 @@ def offset_commits(spark, data_dir):
 
 def index_docs(spark, data_dir):
     return read_table(spark, data_dir, "index_docs")
+
+
+def index_positions(spark, data_dir):
+    return read_table(spark, data_dir, "index_positions")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from poststream.operators import clusters
 from poststream.plans.clusters import cluster_points
 from poststream.schemas import POSITION
-from poststream.streaming import storage
+from poststream.streaming import batches, storage
 
 ALL_TAGS = "__all__"
 PERIOD = "30 seconds"
@@ -24,9 +24,7 @@ PERIOD = "30 seconds"
 
 def _history(spark: SparkSession, store: str, upto: int) -> DataFrame | None:
     """The vectors that batches up to ``upto`` stored, or None when there are none."""
-    ids = [i for i in storage.numbered(spark, store, "batch_id") if i <= upto]
-    paths = [f"{store.rstrip('/')}/batch_id={i}" for i in ids]
-    return spark.read.parquet(*paths).select(*POSITION, "features") if paths else None
+    return batches.read(spark, store, upto=upto)
 
 
 def refit_pass(spark: SparkSession, history: DataFrame) -> DataFrame | None:
@@ -63,7 +61,7 @@ def start_recluster(
             new = new.join(known, POSITION, "left_anti")
         if new.isEmpty():
             return
-        new.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        batches.write(new, store, batch_id)
         snap = refit_pass(batch.sparkSession, _history(batch.sparkSession, store, batch_id))
         if snap is None:
             return

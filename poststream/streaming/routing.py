@@ -1,9 +1,9 @@
 """Route landed feed lines into keyed log messages, continuously.
 
-Lines are deduplicated by (source_file, line_no) in the state store, so a
-landed file that arrives twice is routed once; the file sink commits each
-micro-batch exactly once against the checkpoint, so stops and restarts lose
-and repeat nothing.  Production deployments point the sink at Kafka with
+The lines taken from each file are remembered as ranges of line numbers, so a
+landed file that arrives twice is routed once.  The file sink keeps a folder per
+batch, which a replay writes again, so stops and restarts lose and repeat
+nothing.  Production deployments point the sink at Kafka with
 ``sink_format="kafka"`` and a ``topic`` option (at-least-once there).
 """
 
@@ -14,15 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from poststream.operators import feed
 from poststream.schemas import LINE
-from poststream.streaming import storage
+from poststream.streaming import ranges, storage
 
 ROUTED = [*LINE, "tag_pos", "key", "value"]
 
 
-def routed_stream(lines: DataFrame, watched: DataFrame) -> DataFrame:
-    """Keyed messages from a stream of landed lines (stateless apart from dedup)."""
-    unique = lines.dropDuplicates(LINE)
-    routed = feed.route(feed.parse_envelopes(unique), watched)
+def routed(lines: DataFrame, watched: DataFrame) -> DataFrame:
+    """Keyed messages from distinct landed lines."""
+    routed = feed.route(feed.parse_envelopes(lines), watched)
     return routed.select(*LINE, routed["tag_pos"].cast("int").alias("tag_pos"), "key", "value")
 
 
@@ -46,13 +45,17 @@ def start_routing(
     """
     if sink_format == "parquet":
         storage.guard_fresh_start(spark, checkpoint, sink)
-    routed = routed_stream(lines, watched)
-    if output_partitions:
-        routed = routed.repartition(output_partitions)
-    w = routed.writeStream.format(sink_format).option("checkpointLocation", checkpoint)
-    for k, v in (sink_options or {}).items():
-        w = w.option(k, v)
-    if sink_format == "parquet":
-        w = w.option("path", sink)
+    seen = f"{checkpoint.rstrip('/')}/lines"
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        messages = routed(ranges.take_new(batch, batch_id, seen, ["source_file"], "line_no"), watched)
+        if output_partitions:
+            messages = messages.repartition(output_partitions)
+        if sink_format == "parquet":
+            messages.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        else:
+            messages.write.format(sink_format).options(**(sink_options or {})).mode("append").save()
+
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "0 seconds")
-    return w.outputMode("append").start()
+    return w.start()

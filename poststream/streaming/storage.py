@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file in one step; false if it is there already."""
+    fs, p = _fs(spark, path)
+    return fs.createNewFile(p)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
     fs, p = _fs(spark, path)
@@ -45,7 +51,7 @@ def guard_fresh_start(spark: SparkSession, checkpoint: str, sink: str) -> None:
 
 
 def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Sorted numbers of ``prefix=N`` folders under ``path``."""
+    """Sorted numbers of the ``prefix=N`` entries under ``path``."""
     out = []
     for n in child_names(spark, path):
         if n.startswith(prefix + "="):

@@ -1,6 +1,6 @@
 """Keep a per-hashtag, per-day sentiment table current, batch by batch.
 
-New log positions (deduplicated in the state store) are scored per
+New log positions, told from known ones by their offsets, are scored per
 micro-batch and summed per (Hashtag, day).  Version N of the table is
 version N-1 with every touched key replaced by its old sums plus the batch's
 sums; versions live under ``version=N``.  Replaying batch N recomputes from
@@ -17,7 +17,7 @@ from poststream.functions import times
 from poststream.operators import log as logops
 from poststream.operators import sentiment
 from poststream.schemas import POSITION
-from poststream.streaming import storage
+from poststream.streaming import ranges, storage
 
 KEY = ["Hashtag", "day"]
 MEASURES = ["messages", "positive", "neutral", "negative", "polarity_score_sum"]
@@ -60,11 +60,12 @@ def start_daily_upsert(
     """Merge each batch's sums into ``table``; new progress needs a new table."""
     storage.guard_fresh_start(spark, checkpoint, table)
     terms = sentiment.load_lexicon(lexicon)
-    positions = log_stream.select(*POSITION, "key", "value", "timestamp").dropDuplicates(POSITION)
+    positions = log_stream.select(*POSITION, "key", "value", "timestamp")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        delta = daily_sums(sentiment.score(logops.clean_keyed(logops.decode(batch)), terms))
+        new = ranges.take_new(batch, batch_id, f"{checkpoint.rstrip('/')}/positions", ["topic", "partition"], "offset")
+        delta = daily_sums(sentiment.score(logops.clean_keyed(logops.decode(new)), terms))
         merged = merge(read_version(s, table, batch_id - 1), delta)
         merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={batch_id}")
 

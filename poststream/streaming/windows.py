@@ -13,16 +13,17 @@ text that often does not parse, so it cannot drive a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from poststream.operators import log as logops
 from poststream.operators import sentiment
 from poststream.schemas import POSITION
-from poststream.streaming import storage
+from poststream.streaming import batches, storage
 
 WINDOW = "10 minutes"
+COUNT_KEY = ["Hashtag", "window_start"]
 WINDOW_COLUMNS = ["Hashtag", "window_start", "messages", "positive", "negative", "avg_polarity_score"]
 
 
@@ -59,7 +60,7 @@ def start_running_counts(
     storage.guard_fresh_start(spark, checkpoint, table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        batches.write(batch, table, batch_id, COUNT_KEY)
 
     w = running_window_counts(log_stream, lexicon).writeStream.outputMode("update")
     w = w.option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -68,11 +69,10 @@ def start_running_counts(
 
 def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current row of every window: the one from the latest trigger."""
-    if not storage.numbered(spark, table, "batch_id"):
+    counts = batches.read(spark, table, COUNT_KEY)
+    if counts is None:
         return spark.createDataFrame([], "Hashtag string, window_start timestamp, messages bigint, positive bigint, negative bigint, avg_polarity_score double")
-    rows = spark.read.parquet(table)
-    latest = Window.partitionBy("Hashtag", "window_start").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select(*WINDOW_COLUMNS)
+    return counts.select(*WINDOW_COLUMNS)
 
 
 def start_final_counts(
