@@ -19,12 +19,26 @@ def is_utf8(c: Column) -> Column:
     return F.is_valid_utf8(c.cast("string"))
 
 
-def payload_struct(text: Column) -> Column:
-    """Raw parse of a payload: an array with the object as its only element.
+def object_struct(text: Column, fields: str) -> Column:
+    """Raw parse of a text that must be a single JSON object; read it with ``whole_object``.
 
-    Inside brackets nothing may follow the object, which a bare parse would ignore.
+    Spark ignores what follows a JSON value.  So the text is read as the first item of
+    a list, before an item that bears its hash: anything after the object moves that item from its place.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schemas.PAYLOAD}>>", _STRICT)
+    mark = F.xxhash64(text).cast("string")
+    items = F.concat(F.lit("["), text, F.lit(',{"_mark":"'), mark, F.lit('"}]'))
+    return F.struct(F.from_json(items, f"array<struct<{fields}, _mark: string>>", _STRICT).alias("items"), mark.alias("mark"))
+
+
+def whole_object(p: Column) -> Column:
+    """The object that ``object_struct`` parsed, or null if the text is anything else."""
+    items = p["items"]
+    return F.when((F.size(items) == 2) & (F.get(items, F.lit(1))["_mark"] == p["mark"]), F.get(items, F.lit(0)))
+
+
+def payload_struct(text: Column) -> Column:
+    """Raw parse of a message payload, for ``payload_fields``."""
+    return object_struct(text, schemas.PAYLOAD)
 
 
 def payload_fields(p: Column) -> Column:
@@ -34,12 +48,8 @@ def payload_fields(p: Column) -> Column:
     booleans, objects and arrays keep their compact JSON text.  Invalid JSON or
     a payload that is not an object gives null fields and ``ok`` false.
     """
-    ok = F.coalesce((F.size(p) == 1) & F.get(p, F.lit(0)).isNotNull(), F.lit(False))
-    return F.struct(
-        F.when(ok, F.get(p, F.lit(0))["text"]).alias("text"),
-        F.when(ok, F.get(p, F.lit(0))["timestamp"]).alias("timestamp"),
-        ok.alias("ok"),
-    )
+    found = whole_object(p)
+    return F.struct(found["text"].alias("text"), found["timestamp"].alias("timestamp"), found.isNotNull().alias("ok"))
 
 
 def encode_payload(text: Column, timestamp: Column) -> Column:

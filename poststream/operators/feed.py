@@ -10,7 +10,6 @@ from poststream.functions import payload, tags
 from poststream.operators.common import bounded_broadcast, evaluate_once
 from poststream.schemas import LINE
 
-_CORRUPT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 _INT64 = r"\A-?[0-9]+\z"
 
 
@@ -18,10 +17,12 @@ def _int64(c: Column) -> Column:
     return F.when(c.rlike(_INT64), c.try_cast("bigint"))
 
 
-def _string_tag(entry: Column) -> Column:
-    """The tag of a hashtag entry, null unless the entry is an object whose tag is a string."""
-    tag = F.try_variant_get(F.try_parse_json(entry), "$.tag", "variant")
-    return F.when(F.schema_of_variant(tag) == "STRING", F.try_variant_get(tag, "$", "string"))
+def _hashtags(body: Column) -> Column:
+    """The tag of every hashtag entry, null where it isn't a string; null unless there is a list of entries."""
+    objects = F.from_json(body, schemas.TAG_OBJECTS)["data"]["entities"]["hashtags"]
+    values = F.from_json(body, schemas.TAG_VALUES)["data"]["entities"]["hashtags"]
+    found = F.coalesce(F.transform(objects, lambda e: e["tag"]), F.transform(values, lambda e: F.try_variant_get(e, "$.tag", "variant")))
+    return F.transform(found, lambda tag: F.when(F.schema_of_variant(tag) == "STRING", F.try_variant_get(tag, "$", "string")))
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
@@ -35,22 +36,17 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     """
     # The parsed envelope and its data map get their own columns: the checks
     # below read them in conditional branches, which would parse again.
-    lines = evaluate_once(lines, F.from_json(F.col("body"), schemas.ENVELOPE, _CORRUPT), "_p")
-    p = F.col("_p")
-    corrupt = p["_corrupt"].isNotNull()
-    # A corrupt record with parseable top-level keys is a valid object whose
-    # data field is not an object; otherwise the body is not a JSON object.
-    is_object = F.when(corrupt, F.json_object_keys(F.col("body")).isNotNull()).otherwise(p.isNotNull())
-    lines = lines.withColumn("_data", F.when(~corrupt, p["data"]))
+    lines = evaluate_once(lines, payload.object_struct(F.col("body"), schemas.ENVELOPE), "_p")
+    envelope = payload.whole_object(F.col("_p"))
+    lines = lines.withColumn("_data", envelope["data"])
     data = F.col("_data")
-    lines = evaluate_once(lines, F.from_json(data["entities"], schemas.ENTITIES), "_ent")
-    entries = F.col("_ent")["hashtags"]
-    indexed = F.transform(entries, lambda e, i: F.struct(i.alias("pos"), _string_tag(e).alias("tag")))
+    lines = evaluate_once(lines, F.when(data.isNotNull(), _hashtags(F.col("body"))), "_tags")
+    indexed = F.transform("_tags", lambda tag, i: F.struct(i.alias("pos"), tag.alias("tag")))
     return lines.withColumn(
         "env",
         F.struct(
             F.coalesce(F.col("body").rlike(r"(?U)\A\s*\z"), F.lit(True)).alias("blank"),
-            F.coalesce(is_object, F.lit(False)).alias("is_object"),
+            envelope.isNotNull().alias("is_object"),
             data.isNotNull().alias("has_data"),
             F.coalesce(F.map_contains_key(data, F.lit("text")), F.lit(False)).alias("has_text"),
             F.coalesce(F.map_contains_key(data, F.lit("created_at")), F.lit(False)).alias("has_created_at"),
@@ -61,7 +57,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
             data["text"].alias("text"),
             F.filter(indexed, lambda x: x["tag"].isNotNull()).alias("tags"),
         ),
-    ).drop("_p", "_data", "_ent")
+    ).drop("_p", "_data", "_tags")
 
 
 def posts(parsed: DataFrame) -> DataFrame:

@@ -83,9 +83,11 @@ PAYLOAD = "text: string, timestamp: string"
 
 # Envelope of one feed line.  `data` is read as a map of raw JSON texts so that
 # a field that is present but null can be told apart from a missing field.
-ENVELOPE = "data MAP<STRING, STRING>, _corrupt STRING"
-# Hashtag entries stay raw JSON, so an odd one does not spoil the others.
-ENTITIES = "hashtags ARRAY<STRING>"
+ENVELOPE = "data: map<string, string>"
+# Hashtag entries as objects, and as anything at all for lists that hold something else, too.  Variants keep
+# the JSON type of a value: a tag must be a string.
+TAG_OBJECTS = "data struct<entities: struct<hashtags: array<struct<tag: variant>>>>"
+TAG_VALUES = "data struct<entities: struct<hashtags: array<variant>>>"
 
 POSITION = ["topic", "partition", "offset"]
 LINE = ["source_file", "line_no"]

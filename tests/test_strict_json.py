@@ -15,6 +15,9 @@ from poststream.operators import feed
         ("{}", (None, None, True)),
         ('{"text": "a"} trailing', (None, None, False)),
         ('{"text": "a"}, {"text": "b"}', (None, None, False)),
+        ('{"text": "a"}] x', (None, None, False)),
+        ('{"text": "a"},{}] x', (None, None, False)),
+        ('{"text": "a"}]', (None, None, False)),
         ("{'text': 'a'}", (None, None, False)),
         ('{"text": NaN}', (None, None, False)),
         ('{"text": "a', (None, None, False)),
@@ -36,6 +39,31 @@ def test_odd_hashtag_entries_leave_the_others(spark):
     assert [(t.pos, t.tag) for t in feed.parse_envelopes(df).first().env.tags] == [(0, "a"), (6, "bé")]
 
 
+POST = '{"data":{"id":"1","created_at":"t","text":"x","entities":ENTITIES}}'
+
+
+@pytest.mark.parametrize(
+    ("body", "reason", "tags"),
+    [
+        (POST.replace("ENTITIES", '{"hashtags":[{"tag":"a"},{"start":1,"start":2,"tag":"b"}]}'), None, ["a", "b"]),
+        (POST.replace("ENTITIES", '{"hashtags":[]}') + " ", None, []),
+        (POST.replace("ENTITIES", '{"hashtags":[{"tag":"a"}]}') + " trailing", "bad_json", None),
+        (POST.replace("ENTITIES", '{"hashtags":[{"tag":"a"}]}') + "] x", "bad_json", None),
+        (POST.replace("ENTITIES", '{"hashtags":[{"tag":"a"}]}') + ",{}] x", "bad_json", None),
+        (POST.replace("ENTITIES", '{"hashtags":["{\\"tag\\":\\"x\\"}",{"tag":"a"}]}'), None, ["a"]),
+        (POST.replace("ENTITIES", '"{\\"hashtags\\":[{\\"tag\\":\\"x\\"}]}"'), "no_hashtags", None),
+        (POST.replace("ENTITIES", '{"hashtags":"[]"}'), "no_hashtags", None),
+        (POST.replace("ENTITIES", "null"), "no_hashtags", None),
+        ('{"data":"{}"}', "no_data", None),
+        ('[{"data":{}}]', "bad_json", None),
+    ],
+)
+def test_feed_lines(spark, body, reason, tags):
+    line = feed.quarantine_reason(feed.parse_envelopes(spark.createDataFrame([(body,)], "body string"))).first()
+    assert line.reason == reason
+    assert (line.env.tags and [t.tag for t in line.env.tags]) == (tags if line.env.has_data else None)
+
+
 def test_streams_refuse_new_progress_on_a_used_target(spark, small_dir, tmp_path):
     from poststream.sources import tables
     from poststream.streaming import recluster, scoring, upsert, windows
