@@ -2,8 +2,7 @@
 
 Clustering follows the usual Spark ML set-up (k = 3, seed 1), then refines
 the fit with Lloyd steps until every row is nearest its own cluster's mean.
-Lloyd steps run for any number of independent groups at once (one fit per
-hashtag, or one global fit): the small centre table -- groups x k rows -- is
+For one fit per hashtag, the steps run for all groups at once: the small centre table -- groups x k rows -- is
 broadcast, each row finds its nearest centre with native array functions,
 and new means are summed per (group, label) with map-side partial
 aggregation.  No group is ever gathered into one task.
@@ -22,6 +21,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poststream.operators import kmeans
 from poststream.operators.common import bounded_broadcast
 from poststream.schemas import POSITION
 from poststream.session import checkpoint_root
@@ -31,7 +31,6 @@ _log = logging.getLogger(__name__)
 K = 3
 SEED = 1
 MODEL_STEPS = 100
-CENTER_TOLERANCE = 1e-12
 
 
 def vectors(post_vectors: DataFrame) -> DataFrame:
@@ -44,6 +43,13 @@ def vectors(post_vectors: DataFrame) -> DataFrame:
     )
 
 
+def require_finite(points: DataFrame) -> None:
+    """Raise a ValueError if a vector holds NaN or infinite components, which no clustering can settle on."""
+    odd = F.exists("features", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
+    if not points.where(odd).isEmpty():
+        raise ValueError("the vectors hold NaN or infinite components; leave them out or mend them before clustering")
+
+
 def has_distinct(df: DataFrame, n: int) -> bool:
     """True when ``df.features`` holds at least ``n`` distinct vectors."""
     return df.select("features").distinct().limit(n).count() >= n
@@ -70,7 +76,7 @@ def _center_table(means: DataFrame, group: Sequence[str]) -> DataFrame:
 def assign(points: DataFrame, centers: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add ``label`` and ``distance`` (Euclidean) of the nearest centre."""
     if not group:
-        raise ValueError("assign needs at least one group column; use a constant column for one global fit")
+        raise ValueError("assign needs at least one group column")
     joined = points.join(bounded_broadcast(centers), list(group))
     n = nearest(F.col("features"), F.col("centers"))
     return joined.withColumn("_n", n).select(
@@ -91,16 +97,19 @@ def _moved(old: DataFrame, new: DataFrame, group: Sequence[str]) -> int:
     o = old.select(*keys, F.col("center").alias("old"))
     j = new.join(o, keys, "full_outer")
     diff = F.aggregate(F.zip_with("center", "old", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda s, v: F.greatest(s, v))
-    return j.where(F.col("old").isNull() | F.col("center").isNull() | (diff > CENTER_TOLERANCE)).limit(1).count()
+    size = F.aggregate("center", F.lit(1.0), lambda s, v: F.greatest(s, F.abs(v)))
+    return j.where(F.col("old").isNull() | F.col("center").isNull() | (diff > kmeans.TOLERANCE * size)).limit(1).count()
 
 
 def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = ()):
     """Refine ``seeds`` (group..., label, center) to a Lloyd fixed point.
 
     Returns ``(labelled points, means)`` where every point is labelled with
-    its nearest mean and the means are those of the labelled points.
+    its nearest mean and the means are those of the labelled points.  NaN and
+    infinite components raise a ValueError.
     """
     group = list(group)
+    require_finite(points)
     checkpoint_root(points.sparkSession)
     means = seeds.select(*group, "label", "center")
     for step in count():
@@ -118,46 +127,11 @@ def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = ()):
         means = new.select(*group, "label", "center")
 
 
-def fit_converged(points: DataFrame, k: int = K, seed: int = SEED):
-    """One global fit: Spark ML k-means, confirmed or refined to a fixed point.
-
-    Spark's Lloyd loop runs to convergence (tol 0), so its own predictions
-    are usually final: one pass computes the means of the predicted clusters
-    and, when they equal the model's centres, the JVM-side ``transform``
-    labels are returned as they are.  Otherwise ``lloyd`` refines further.
-    Returns ``(labelled points, means)`` with means carrying ``_all``.
-    """
-    checkpoint_root(points.sparkSession)
-    model = KMeans(featuresCol="_v", k=k, seed=seed, maxIter=MODEL_STEPS, tol=0.0).fit(
-        points.select(array_to_vector("features").alias("_v"))
-    )
-    centers = [[float(x) for x in c] for c in model.clusterCenters()]
-    labelled = (
-        model.setFeaturesCol("_v").setPredictionCol("label")
-        .transform(points.withColumn("_v", array_to_vector("features")))
-        .drop("_v")
-        .withColumn("label", F.col("label").cast("int"))
-    )
-    means = cluster_means(labelled, GLOBAL_GROUP).checkpoint()
-    got = {r.label: r.center for r in means.select("label", "center").collect()}
-    if len(got) == k and all(
-        max(abs(a - b) for a, b in zip(got[i], centers[i])) <= CENTER_TOLERANCE * max(1.0, max(map(abs, centers[i])))
-        for i in range(k)
-    ):
-        return labelled, means
-    seeds = points.sparkSession.createDataFrame([(0, i, c) for i, c in enumerate(centers)], "_all int, label int, center array<double>")
-    return lloyd(points, seeds, GLOBAL_GROUP)
-
-
-def with_distance(labelled: DataFrame, means: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add ``distance``: Euclidean distance of each row to its own cluster mean."""
-    own = bounded_broadcast(means.select(*group, "label", F.col("center").alias("_c")))
-    return labelled.join(own, [*group, "label"]).withColumn(
-        "distance", F.sqrt(squared_distance(F.col("features"), F.col("_c")))
-    ).drop("_c")
-
-
-GLOBAL_GROUP = ["_all"]
+def fit_global(points: DataFrame, k: int = K, seed: int = SEED) -> kmeans.Fit:
+    """One fit of all points: Spark ML k-means, refined until every row is nearest its own cluster's mean."""
+    vector = points.select(array_to_vector("features").alias("_v"))
+    model = KMeans(featuresCol="_v", k=k, seed=seed, maxIter=MODEL_STEPS).fit(vector)
+    return kmeans.refine(points, model.clusterCenters())
 
 
 def farthest_point_seeds(points: DataFrame, group: Sequence[str], k: int = K) -> DataFrame:

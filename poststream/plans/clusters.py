@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poststream.functions import times
 from poststream.functions.payload import utf8_text
-from poststream.operators import clusters, embedding
+from poststream.operators import clusters, embedding, history, kmeans
 from poststream.operators.common import bounded_broadcast, top_n
 from poststream.plans.log import clean_text_only
 from poststream.plans.sentiment import sentiment_backfill
 from poststream.schemas import POSITION
+from poststream.session import fresh_dir, stored
 from poststream.sources import tables
 
-GLOBAL = ["_all"]
 EMPTY_POINTS = "topic string, partition int, offset bigint, x double, y double, label int"
 
 
@@ -31,26 +32,20 @@ def selected_vectors(spark: SparkSession, data_dir: str, hashtag: str | None = N
     return points
 
 
-def fit_global(points: DataFrame):
-    """One global 3-means fit refined to a Lloyd fixed point, or None.
-
-    The points are persisted (memory and disk) because the fit passes over
-    them several times; the returned frames read from that cache.
-    """
-    points = points.withColumn("_all", F.lit(0)).persist()
-    if not clusters.has_distinct(points, clusters.K):
-        return None
-    return clusters.fit_converged(points)
+def fit_all(points: DataFrame) -> tuple[DataFrame, kmeans.Fit] | None:
+    """The stored points and one 3-means fit of them all, or None below three distinct vectors."""
+    points = stored(points, "points")
+    return (points, clusters.fit_global(points)) if clusters.has_distinct(points, clusters.K) else None
 
 
 def cluster_points(points: DataFrame) -> DataFrame:
     """x, y and label of each point, or no rows below three distinct vectors."""
-    fit = fit_global(points)
-    if fit is None:
+    found = fit_all(points)
+    if found is None:
         return points.sparkSession.createDataFrame([], EMPTY_POINTS)
-    labelled, _ = fit
-    _, _, project = clusters.pca_projection(labelled)
-    return project(labelled).select(*POSITION, "x", "y", F.col("label").cast("int"))
+    points, fit = found
+    _, _, project = clusters.pca_projection(points)
+    return project(kmeans.assign(points, fit.centers)).select(*POSITION, "x", "y", "label")
 
 
 def cluster_pass_vectors(spark: SparkSession, data_dir: str, hashtag: str | None = None) -> DataFrame:
@@ -60,11 +55,40 @@ def cluster_pass_vectors(spark: SparkSession, data_dir: str, hashtag: str | None
 
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres and sizes of the clusters of a pass over all stored embeddings."""
-    fit = fit_global(selected_vectors(spark, data_dir))
-    if fit is None:
-        return spark.createDataFrame([], "label int, size bigint, center array<double>")
-    _, means = fit
-    return means.select(F.col("label").cast("int"), "size", "center")
+    found = fit_all(selected_vectors(spark, data_dir))
+    rows = [] if found is None else [(i, int(found[1].sizes[i]), c) for i, c in enumerate(found[1].means.tolist())]
+    return spark.createDataFrame(rows, "label int, size bigint, center array<double>")
+
+
+def choose_cluster_count(spark: SparkSession, data_dir: str, most: int = 8) -> DataFrame:
+    """Clusterings of all stored embeddings with 2 to ``most`` clusters: sizes, centres, cost and silhouette.
+
+    Each count starts from the clusters of the one before and its farthest vector, so the cost never rises.
+    """
+    points = stored(selected_vectors(spark, data_dir), "points")
+    fits: list[kmeans.Fit] = []
+    while len(fits) < most and (fit := kmeans.grow(points, fits[-1] if fits else None)):
+        fits.append(fit)
+    fits = fits[1:]
+    rows = [
+        (len(fit.means), label, int(fit.sizes[label]), center, float(fit.costs.sum()), float(value))
+        for fit, value in zip(fits, kmeans.silhouettes(points, fits) if fits else [], strict=True)
+        for label, center in enumerate(fit.means.tolist())
+    ]
+    return spark.createDataFrame(rows, "k int, label int, size bigint, center array<double>, cost double, silhouette double")
+
+
+def cluster_history(spark: SparkSession, data_dir: str, hashtag: str = "lanternfest") -> DataFrame:
+    """The clusters of one hashtag day by day, with labels that most rows keep from one day to the next.
+
+    The labelled rows of every day are stored as ``hashtag=H/day=D`` in a new folder below the checkpoint folder.
+    """
+    vectors = tables.post_vectors(spark, data_dir).where(F.col("features").isNotNull())
+    keep = log_hashtags(spark, data_dir).where(F.col("Hashtag") == hashtag).select(*POSITION)
+    day = times.utc_date(F.col("embedded_at")).alias("day")
+    points = vectors.join(keep, POSITION, "left_semi").groupBy(*POSITION).agg(F.min(day).alias("day"), F.first("features").cast("array<double>").alias("features"))
+    rows = history.follow(stored(points, "points"), fresh_dir(spark, "cluster-history"), hashtag)
+    return spark.createDataFrame(rows, history.ROWS)
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +123,7 @@ def cluster_each_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     # ``ready`` has one row per hashtag: broadcasting it keeps a hot hashtag's
     # vectors from being shuffled to one task.
     points = v.join(bounded_broadcast(ready), "Hashtag", "left_semi").select("Hashtag", *POSITION, F.col("features").cast("array<double>").alias("features"))
-    points = points.persist()
+    points = stored(points, "points")
     seeds = clusters.farthest_point_seeds(points, ["Hashtag"])
     labelled, _ = clusters.lloyd(points, seeds, ["Hashtag"])
     return labelled.select("Hashtag", *POSITION, F.col("label").cast("int"))
@@ -127,17 +151,17 @@ def cluster_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_representatives(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The messages closest to each cluster's mean, with their cleaned text."""
-    fit = fit_global(selected_vectors(spark, data_dir))
-    if fit is None:
+    found = fit_all(selected_vectors(spark, data_dir))
+    if found is None:
         return spark.createDataFrame([], "label int, rank int, topic string, partition int, offset bigint, word string, distance double")
-    labelled, means = fit
-    labelled = clusters.with_distance(labelled, means, GLOBAL)
+    points, fit = found
+    labelled = kmeans.assign(points, fit.means).drop("features")
     ranked = top_n(labelled, ["label"], [F.col("distance"), *[F.col(c) for c in POSITION]], n)
     # Fetch the few chosen positions' words with the ranked rows as the
     # broadcast build side, then attach them (both sides are small).
     words = clean_text_only(spark, data_dir).join(bounded_broadcast(ranked.select(*POSITION)), POSITION)
     return ranked.join(words, POSITION, "left").select(
-        F.col("label").cast("int"), F.col("rank").cast("int"), *POSITION, "word", "distance"
+        "label", F.col("rank").cast("int"), *POSITION, "word", "distance"
     )
 
 
@@ -172,13 +196,10 @@ def kmeans_assign_new(spark: SparkSession, data_dir: str, cutoff: str = "2026-05
     cut = F.to_timestamp(F.lit(cutoff.replace("Z", "+00:00")), "yyyy-MM-dd'T'HH:mm:ssXXX")
     before = clusters.vectors(pv.where(F.col("embedded_at") < cut))
     after = clusters.vectors(pv.where(F.col("embedded_at") >= cut))
-    fit = fit_global(before)
-    if fit is None:
+    found = fit_all(before)
+    if found is None:
         return spark.createDataFrame([], "topic string, partition int, offset bigint, label int, distance double")
-    _, means = fit
-    table = clusters._center_table(means.select(*GLOBAL, "label", "center"), GLOBAL)
-    assigned = clusters.assign(after.withColumn("_all", F.lit(0)), table, GLOBAL)
-    return assigned.select(*POSITION, F.col("label").cast("int"), "distance")
+    return kmeans.assign(after, found[1].means).select(*POSITION, "label", "distance")
 
 
 def embed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
