@@ -155,8 +155,8 @@ def _token_score(pol: Column, subj: Column, mult: Column, negated: Column) -> tu
     return p.cast("bigint"), s.cast("bigint")
 
 
-def score_sums(found: Column) -> Column:
-    """``struct<sp, ss, n>``: integer sums of p and s and the opinion count.
+def opinion_tokens(found: Column) -> Column:
+    """``array<struct<i, p, s>>``: the place of every opinion token and its integer weights.
 
     ``found`` holds the lexicon entry (or null) of every token.  It must be a
     column reference, not the lookup itself: the lambdas index into it for
@@ -170,13 +170,17 @@ def score_sums(found: Column) -> Column:
         p, s = _token_score(
             x["e"]["polarity"], x["e"]["subjectivity"], F.coalesce(intensity, F.lit(NEUTRAL_MULTIPLIER).cast("bigint")), negated
         )
-        return F.struct(p.alias("p"), s.alias("s"))
+        return F.struct(x["i"].alias("i"), p.alias("p"), s.alias("s"))
 
     indexed = F.transform(found, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
-    hits = F.transform(F.filter(indexed, lambda x: x["e"]["polarity"].isNotNull()), weigh)
+    return F.transform(F.filter(indexed, lambda x: x["e"]["polarity"].isNotNull()), weigh)
+
+
+def score_sums(found: Column) -> Column:
+    """``struct<sp, ss, n>``: integer sums of p and s over the opinion tokens, and their count."""
     zero = F.lit(0).cast("bigint")
     return F.aggregate(
-        hits,
+        opinion_tokens(found),
         F.struct(zero.alias("sp"), zero.alias("ss"), zero.alias("n")),
         lambda a, h: F.struct((a["sp"] + h["p"]).alias("sp"), (a["ss"] + h["s"]).alias("ss"), (a["n"] + 1).alias("n")),
     )
@@ -195,6 +199,17 @@ def score(df: DataFrame, lexicon: Lexicon, word_col: str = "word") -> DataFrame:
     return summed.withColumns(_finish(sums["sp"], sums["ss"], sums["n"])).drop("_sums", "_found")
 
 
+def term_weights(df: DataFrame, lexicon: Lexicon, word_col: str = "word") -> DataFrame:
+    """One row per opinion token: the input columns, ``term``, its weight ``p`` and the text's ``opinions``.
+
+    A text's polarity score is the sum of ``p / (20000 * opinions)`` over its rows.
+    """
+    tokens = df.withColumn("_tokens", text.tokens(F.col(word_col)))
+    hits = tokens.withColumn("_hits", opinion_tokens(F.transform("_tokens", lexicon.find)))
+    each = hits.select(*df.columns, "_tokens", F.size("_hits").alias("opinions"), F.explode("_hits").alias("_hit"))
+    return each.select(*df.columns, F.get("_tokens", F.col("_hit.i")).alias("term"), F.col("_hit.p").alias("p"), "opinions")
+
+
 def opinion_term_occurrences(df: DataFrame, lexicon: DataFrame, word_col: str = "word") -> DataFrame:
     """One row per opinion token occurrence: the input columns plus ``term``."""
     toks = text.tokens(F.col(word_col))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poststream.functions import text, times
+from poststream.functions.tags import fold_tag
 from poststream.operators import sentiment
 from poststream.operators.common import bounded_broadcast, top_n
+from poststream.plans.feed import parse_feed_envelopes, watched
 from poststream.plans.log import clean_keyed_frame
-from poststream.schemas import POSITION
+from poststream.schemas import LINE, POSITION
 from poststream.sources import tables
 
+# Mean scores closer to zero than this are zero but for rounding.
+ROUNDING = 1e-12
 SCORED = [*POSITION, "Hashtag", "word", "timestamp", "polarity", "polarity_score", "subjectivity"]
 
 
@@ -177,6 +181,81 @@ def approx_distinct_texts_by_tag(spark: SparkSession, data_dir: str, lg_k: int =
     return c.groupBy("Hashtag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("texts_estimate"))
 
 
+def _week(time: Column) -> Column:
+    """The Monday of an instant's UTC week."""
+    return F.date_trunc("week", F.to_timestamp(times.utc_date(time))).cast("date")
+
+
+def _no_rounding(c: Column) -> Column:
+    """Zero for values so small that only rounding keeps them from it."""
+    return F.when(F.abs(c) < ROUNDING, 0.0).otherwise(c)
+
+
+def sentiment_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each opinion word moved a hashtag's mean polarity from one week to the next.
+
+    A word's contribution to a week is its share of the messages' polarity scores, divided by
+    all messages of the week.  So contributions sum to the weekly mean, and changes to its difference.
+    """
+    cleaned = clean_keyed_frame(spark, data_dir).select("Hashtag", "word", _week(F.col("log_time")).alias("week"))
+    weeks = cleaned.groupBy("Hashtag", "week").agg(F.count("*").alias("messages"))
+    lexicon = sentiment.load_lexicon(tables.lexicon(spark, data_dir))
+    sums = sentiment.term_weights(cleaned, lexicon).groupBy("Hashtag", "week", "term", "opinions").agg(F.sum("p").alias("p"))
+    amounts = sums.groupBy("Hashtag", "week", "term").agg(F.sum(F.col("p") / (20000.0 * F.col("opinions"))).alias("amount"))
+    # Every amount counts in its own week and as the past of the next.
+    sides = F.array(
+        F.struct(F.col("week"), F.col("amount").alias("current"), F.lit(0.0).alias("previous")),
+        F.struct(F.date_add("week", 7).alias("week"), F.lit(0.0).alias("current"), F.col("amount").alias("previous")),
+    )
+    before = weeks.select("Hashtag", F.date_add("week", 7).alias("week"), F.col("messages").alias("messages_before"))
+    pairs = bounded_broadcast(weeks.join(before, ["Hashtag", "week"]))
+    terms = amounts.select("Hashtag", "term", F.inline(sides)).groupBy("Hashtag", "week", "term").agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
+    previous, current = F.col("previous") / F.col("messages_before"), F.col("current") / F.col("messages")
+    return terms.join(pairs, ["Hashtag", "week"]).select(
+        "Hashtag", "week", "term", _no_rounding(previous).alias("previous"), _no_rounding(current).alias("current"), _no_rounding(current - previous).alias("change")
+    )
+
+
+def unknown_term_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which way words missing from the lexicon lean: the mean polarity of the opinionated texts with them, against all such texts."""
+    lexicon = sentiment.load_lexicon(tables.lexicon(spark, data_dir))
+    texts = clean_keyed_frame(spark, data_dir).select("word").distinct().withColumn("tokens", text.tokens(F.col("word")))
+    found = texts.withColumn("found", F.transform("tokens", lexicon.find))
+    sums = found.withColumn("sums", sentiment.score_sums(F.col("found"))).where("sums.n > 0")
+    unknown = F.array_distinct(F.filter("tokens", lambda t, i: F.get("found", i).isNull()))
+    scored = sums.select(unknown.alias("unknown"), (F.col("sums.sp") / (20000.0 * F.col("sums.n"))).alias("score"))
+    mean = scored.agg(F.avg("score").alias("mean"))  # one row
+    leaning = scored.select(F.explode("unknown").alias("token"), "score").groupBy("token").agg(F.count("*").alias("texts"), F.avg("score").alias("score"))
+    return leaning.crossJoin(F.broadcast(mean)).select("token", "texts", _no_rounding(F.col("score") - F.col("mean")).alias("lean"))
+
+
+def author_opinion_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people think under each watched hashtag, with one vote for every author.
+
+    An author's vote is positive or negative as most of their posts with an opinion are, else neutral.
+    A post counts once, as it was first received; posts without author or text are left out.
+    """
+    post = F.col("post")
+    received = F.struct("received_at", *LINE, "author_id", "text", "tags")
+    first = parse_feed_envelopes(spark, data_dir).where("post_id IS NOT NULL").groupBy("post_id").agg(F.min(received).alias("post"))
+    usable = first.where(post["author_id"].isNotNull() & (F.coalesce(post["text"], F.lit("")) != ""))
+    tags = F.array_distinct(F.transform(post["tags"], fold_tag))
+    rows = usable.select("post_id", post["author_id"].alias("author_id"), text.clean_text(post["text"]).alias("word"), tags.alias("tags"))
+    labelled = sentiment.score(rows.where(F.size("tags") > 0), sentiment.load_lexicon(tables.lexicon(spark, data_dir)))
+    tagged = labelled.select("author_id", "polarity", F.explode("tags").alias("tag_lower"))
+    watched_posts = tagged.join(bounded_broadcast(watched(spark, data_dir).withColumnRenamed("tag", "tag_lower")), "tag_lower", "left_semi")
+    authors = watched_posts.groupBy("tag_lower", "author_id").agg(
+        F.count("*").alias("posts"), (_label_count("positive") - _label_count("negative")).alias("balance")
+    )
+    return authors.groupBy("tag_lower").agg(
+        F.sum("posts").alias("posts"),
+        F.count("*").alias("authors"),
+        F.count_if(F.col("balance") > 0).alias("positive"),
+        F.count_if(F.col("balance") == 0).alias("neutral"),
+        F.count_if(F.col("balance") < 0).alias("negative"),
+    )
+
+
 def lexicon_coverage_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the logged text the lexicon covers, week by week.
 
@@ -190,8 +269,7 @@ def lexicon_coverage_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean_keyed_frame(spark, data_dir)
     lex = sentiment.usable_lexicon(tables.lexicon(spark, data_dir))
     terms = bounded_broadcast(lex.select(F.col("term").alias("token"), (F.col("kind") == "opinion").alias("opinion")).distinct())
-    week = F.date_trunc("week", F.to_timestamp(times.utc_date(F.col("log_time")))).cast("date")
-    msgs = cleaned.select(*POSITION, week.alias("week"), text.tokens(F.col("word")).alias("toks"))
+    msgs = cleaned.select(*POSITION, _week(F.col("log_time")).alias("week"), text.tokens(F.col("word")).alias("toks"))
     per_week_msgs = msgs.groupBy("week").agg(F.count(F.lit(1)).alias("messages"))
     toks = msgs.select("week", F.explode("toks").alias("token")).join(terms, "token", "left")
     per_week_toks = toks.groupBy("week").agg(
