@@ -113,7 +113,11 @@ class JaccardJoin:
         return self._each(StructType([self.id, *StructType.fromDDL("n long, one long, two long, parts array<int>").fields]), make)
 
     def frequencies(self) -> np.ndarray:
-        """How common n-grams are over all documents, as a power of two for each slot."""
+        """How often each slot's n-grams occur over all documents.
+
+        Counts stay exact: many rare n-grams share a slot, and one that hundreds of
+        documents have raises it by little against their sum, but clearly above the others.
+        """
 
         def make(ids, row, value, state):
             counts = state.setdefault("counts", np.zeros(1 << SLOT_BITS, np.int64))
@@ -123,7 +127,7 @@ class JaccardJoin:
         slots = self._each(StructType.fromDDL("slot int, count long"), make).groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
         counts = np.ones(1 << SLOT_BITS, np.int64)
         counts[slots["slot"].to_numpy()] = slots["count"].to_numpy()
-        return np.log2(counts).astype(np.uint8)
+        return counts
 
     def prefixes(self) -> DataFrame:
         """The rarest n-grams of each set: those that a similar set must share one of."""
