@@ -30,8 +30,10 @@ from poststream.operators.common import bounded_broadcast
 # Slots of the table of n-gram frequencies.  N-grams that share a slot blur the
 # order, which costs time and never a link.
 SLOT_BITS = 19
-# Parts into which hashes are split for the suffix filter.
+# Parts into which hashes are split for the suffix filter.  Random differences between
+# the parts of unrelated sets weigh less the larger the sets are, so large ones are split finer.
 PARTS = 32
+FINE_PARTS, LARGE_SET = 512, 1024
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,20 +99,26 @@ class JaccardJoin:
         return self.docs.mapInArrow(run, schema)
 
     def sets(self) -> DataFrame:
-        """Size, signature and part sizes of every document's set."""
+        """Size, signature and part sizes of every document's set, and finer part sizes if it is large."""
 
         def make(ids, row, value, state):
             one, two = _signatures(row, value, len(ids))
             parts = np.bincount(row * PARTS + (value >> np.uint64(59)).astype(np.int64), minlength=len(ids) * PARTS)
+            sizes = np.bincount(row, minlength=len(ids))
+            large = np.flatnonzero(sizes >= LARGE_SET)
+            fine: list[np.ndarray | None] = [None] * len(ids)
+            for i, begin in zip(large.tolist(), np.searchsorted(row, large).tolist(), strict=True):
+                fine[i] = np.bincount((value[begin : begin + sizes[i]] >> np.uint64(55)).astype(np.int64), minlength=FINE_PARTS).astype(np.int32)
             return {
                 "id": ids,
-                "n": np.bincount(row, minlength=len(ids)),
+                "n": sizes,
                 "one": one,
                 "two": two,
                 "parts": pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * PARTS), pa.array(parts.astype(np.int32))),
+                "fine": pa.array(fine, pa.list_(pa.int32())),
             }
 
-        return self._each(StructType([self.id, *StructType.fromDDL("n long, one long, two long, parts array<int>").fields]), make)
+        return self._each(StructType([self.id, *StructType.fromDDL("n long, one long, two long, parts array<int>, fine array<int>").fields]), make)
 
     def frequencies(self) -> np.ndarray:
         """How often each slot's n-grams occur over all documents.
@@ -170,8 +178,11 @@ class JaccardJoin:
 
     def candidates(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Distinct pairs (``a`` < ``b``) that pass the suffix filter: sets differ at least by what their parts do."""
-        sizes = sets.select("id", "n", "parts")
-        apart = F.aggregate(F.zip_with("x.parts", "y.parts", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
+        sizes = sets.select("id", "n", "parts", "fine")
+        by_fine, by_part = (
+            F.aggregate(F.zip_with(f"x.{c}", f"y.{c}", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d) for c in ("fine", "parts")
+        )
+        apart = F.coalesce(by_fine, by_part)  # a small set has no fine parts
         return (
             pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
