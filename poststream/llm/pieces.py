@@ -11,6 +11,7 @@ import math
 import re
 from functools import lru_cache
 
+import ahocorasick
 import sentencepiece
 
 SPACE = "▁"  # how the vocabulary writes a space
@@ -37,6 +38,28 @@ class Pieces:
         # Every end of a piece; the score is None where it isn't a piece itself.
         self.ends = {p[i:]: self.scores.get(p[i:]) for p in self.ids for i in range(len(p))}
         self.byte_score = min(self.scores.values()) - 1000
+        self._automaton = ahocorasick.Automaton()
+        for piece, score in self.scores.items():
+            self._automaton.add_word(piece, (len(piece), score))
+        self._automaton.make_automaton()
+        # Finer units than UNITS, by this vocabulary: runs of characters that its pieces combine, or any other one.
+        runs = "".join(f"[{re.escape(''.join(sorted(group)))}]+|" for group in self._combined())
+        self.units = re.compile(f" *(?:{runs}[^ ])| +")
+
+    def _combined(self) -> list[set[str]]:
+        """Groups of characters such that no piece joins characters of different groups, large groups first."""
+        groups: list[set[str]] = []
+        for piece in self.ids:
+            own = set(piece) - {" "}
+            if len(piece.strip(" ")) > 1 and not any(own <= g for g in groups):
+                groups = [g for g in groups if g.isdisjoint(own)] + [own.union(*(g for g in groups if g & own))]
+        return sorted(groups, key=len, reverse=True)
+
+    def lattice(self, word: str) -> list[tuple[int, int, int]]:
+        """(end, start, score) of all pieces in ``word``, and of characters spelled in bytes, by end."""
+        arcs = [(last + 1, last + 1 - size, score) for last, (size, score) in self._automaton.iter(word)]
+        spelled = [(i + 1, i, self.spelled(c)[0]) for i, c in enumerate(word) if c not in self.scores]
+        return sorted(arcs + spelled) if spelled else arcs
 
     def ending(self, word: str, end: int) -> list[tuple[int, int]]:
         """(start, score) of the pieces that end at ``end``, from short to long."""

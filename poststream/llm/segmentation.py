@@ -4,96 +4,129 @@ A forward Viterbi pass over a word's lattice of pieces gives the best score of
 every prefix.  Searching backward from the end with these scores as the
 estimate of what remains, A* meets complete segmentations strictly from best to
 worst.  Words are independent, so the n best of a text combine those of its
-words, and each distinct word is searched once.
+words, and only words whose second choice can matter are searched.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from array import array
 from bisect import insort
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from poststream.llm.arrow import add_columns
-from poststream.llm.pieces import UNITS, Pieces, pieces
+from poststream.llm.pieces import Pieces, pieces
 
-MAX_WORDS = 400_000  # words kept with their segmentations; it bounds memory only
+# Words kept with their segmentations, and the longest of them; both bound memory only.
+MAX_WORDS, MAX_LENGTH = 400_000, 40
 
 Option = tuple[int, bytes]  # score, and ids as 32-bit integers
 
 
-def n_best(vocabulary: Pieces, word: str, count: int) -> list[Option]:
-    """Up to ``count`` segmentations of ``word``, best first."""
-    arcs, best = [[]], [0]
-    for end in range(1, len(word) + 1):
-        own = vocabulary.ending(word, end)
-        if word[end - 1] not in vocabulary.scores:
-            own.append((end - 1, vocabulary.spelled(word[end - 1])[0]))
-        arcs.append(own)
-        best.append(max([best[start] + score for start, score in own]))
-    # Open ends of the search: minus the exact score of the best completion, score so far, and the cuts made.
-    # Each stands for a different segmentation, so only as many as are still wanted need be kept.
-    found: list[Option] = []
-    queue = [(-best[-1], 0, (len(word),))]
-    while queue and len(found) < count:
-        _, behind, cuts = queue.pop(0)
-        if cuts[0] == 0:
-            found.append((behind, _ids(vocabulary, word, cuts)))
-            continue
-        for start, score in arcs[cuts[0]]:
-            rank = -(best[start] + score + behind)
-            if len(queue) + len(found) < count or rank < queue[-1][0]:
-                insort(queue, (rank, score + behind, (start, *cuts)))
-                del queue[count - len(found) :]
-    return found
-
-
-def _ids(vocabulary: Pieces, word: str, cuts: tuple[int, ...]) -> bytes:
-    ids: list[int] = []
-    for start, end in pairwise(cuts):
-        piece = word[start:end]
-        ids += [vocabulary.ids[piece]] if piece in vocabulary.ids else map(vocabulary.bytes.__getitem__, piece.encode())
-    return array("i", ids).tobytes()
+class Lattice:
+    """The pieces in a word, with the best score of every prefix and the start of the last piece in it."""
+
+    def __init__(self, vocabulary: Pieces, word: str):
+        self.vocabulary, self.word = vocabulary, word
+        self.arcs = vocabulary.lattice(word)
+        self.best, self.back = best, back = [0] + [-math.inf] * len(word), [0] * (len(word) + 1)
+        for end, start, score in self.arcs:
+            score += best[start]
+            if score > best[end]:
+                best[end], back[end] = score, start
+
+    def first(self) -> tuple[int, bytes, float]:
+        """Score and ids of the best segmentation, and what the second best loses against it."""
+        best, back, cuts = self.best, self.back, [len(self.word)]
+        while cuts[-1]:
+            cuts.append(back[cuts[-1]])
+        ends = set(cuts)
+        loss = min([best[end] - best[start] - score for end, start, score in self.arcs if end in ends and back[end] != start], default=math.inf)
+        return best[-1], self.ids(cuts[::-1]), loss
+
+    def n_best(self, count: int) -> list[Option]:
+        """Up to ``count`` segmentations, best first."""
+        best, back = self.best, self.back
+        others: list[list[tuple[float, int]]] = [[] for _ in best]
+        for end, start, score in self.arcs:
+            if start != back[end]:
+                others[end].append((best[end] - best[start] - score, start))
+        # Open ends of the search: what they lose against the best, the place reached, and the cuts behind it as a linked
+        # list.  Each stands for a different segmentation, so only as many as are still wanted need be kept.
+        found: list[Option] = []
+        queue = [(0, len(self.word), None)]
+        while queue:
+            lost, end, behind = queue.pop(0)
+            wanted = count - len(found) - 1
+            while end:
+                behind = (end, behind)
+                for loss, start in others[end] if wanted else ():
+                    if len(queue) < wanted or lost + loss < queue[-1][0]:
+                        insort(queue, (lost + loss, start, behind), key=itemgetter(0))
+                        del queue[wanted:]
+                end = back[end]  # loses nothing, so no other open end comes before it
+            cuts = [0]
+            while behind:
+                end, behind = behind
+                cuts.append(end)
+            found.append((best[-1] - lost, self.ids(cuts)))
+            del queue[wanted:]
+        return found
+
+    def ids(self, cuts: list[int]) -> bytes:
+        known, ids = self.vocabulary.ids, []
+        for start, end in pairwise(cuts):
+            piece = self.word[start:end]
+            if piece in known:
+                ids.append(known[piece])
+            else:
+                ids += map(self.vocabulary.bytes.__getitem__, piece.encode())
+        return array("i", ids).tobytes()
 
 
 class Segmenter(dict):
-    """The n best segmentations of words, searched when first met."""
+    """The best segmentation of words and what the second best loses, found when a word is first met."""
 
     def __init__(self, vocabulary: Pieces, count: int):
         self._pieces, self._count = vocabulary, count
 
-    def __missing__(self, word: str) -> list[Option]:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[word] = found = n_best(self._pieces, word, self._count)
+    def __missing__(self, word: str) -> tuple[int, bytes, float]:
+        found = Lattice(self._pieces, word).first()
+        if len(word) <= MAX_LENGTH:
+            if len(self) >= MAX_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
     def of(self, text: str) -> list[Option]:
         """The n best segmentations of a text.
 
         One that is among them departs from the best only in the words where a
-        second choice costs least, at most n - 1 of them.
+        second choice costs least, at most n - 1 of them.  So only these words
+        are searched for more than their best.
         """
-        words = [self[w] for w in UNITS.findall(text)]
-        first = sum(w[0][0] for w in words)
-        ids = [w[0][1] for w in words]
-        losses = [w[0][0] - w[1][0] if len(w) > 1 else None for w in words]
-        places = heapq.nsmallest(self._count - 1, (i for i, loss in enumerate(losses) if loss is not None), key=losses.__getitem__)
+        if not text:
+            return [(0, b"")]
+        words = self._pieces.units.findall(text)
+        scores, ids, losses = zip(*map(self.__getitem__, words), strict=True)
+        places = heapq.nsmallest(self._count - 1, range(len(words)), key=losses.__getitem__)
+        options = [Lattice(self._pieces, words[place]).n_best(self._count) for place in places]
         choices: list[tuple[int, tuple[int, ...]]] = [(0, ())]
-        for place in places:
-            options = words[place]
-            longer = ((loss + options[0][0] - o[0], (*chosen, k)) for loss, chosen in choices for k, o in enumerate(options))
+        for own in options:
+            longer = ((loss + own[0][0] - o[0], (*chosen, k)) for loss, chosen in choices for k, o in enumerate(own))
             choices = heapq.nsmallest(self._count, longer)
-        out = []
+        first, out = sum(scores), []
         for loss, chosen in choices:
-            own = ids.copy()
-            for place, k in zip(places, chosen, strict=True):
-                own[place] = words[place][k][1]
-            out.append((first - loss, b"".join(own)))
+            changed = list(ids)
+            for place, own, k in zip(places, options, chosen, strict=True):
+                changed[place] = own[k][1]
+            out.append((first - loss, b"".join(changed)))
         return out
 
 
