@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from poststream.llm.arrow import free_name
+
 # Runs that the copies of one text are dealt to.
 SPREAD = 32
 # Characters of a text that order the range partitions, before its hash; they
 # bound what the splitter sample sends to the driver, not what is compared.
 HEAD = 16
 
-_KEY = ["_head", "_hash", "_deal"]
-
 
 def _first(id_col: str, keep: str) -> Column:
     if keep not in ("smallest", "largest"):
@@ -27,11 +27,18 @@ def _first(id_col: str, keep: str) -> Column:
     return F.col(id_col).asc_nulls_last() if keep == "smallest" else F.col(id_col).desc_nulls_last()
 
 
-def _by_content(df: DataFrame, text: str, deal: Column) -> DataFrame:
-    """Rows range-partitioned by content; equal texts with equal ``deal`` share a partition."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    keys = {"_text": whole, "_head": F.substring(whole, 1, HEAD), "_hash": F.xxhash64(whole), "_deal": deal}
-    return df.withColumns(keys).repartitionByRange(*_KEY)
+def _whole(text: str) -> Column:
+    return F.coalesce(F.col(text), F.lit(""))
+
+
+def _by_content(df: DataFrame, text: str, deal: Column) -> tuple[DataFrame, list[str]]:
+    """Rows range-partitioned by content, and the columns that do it; equal texts with equal ``deal`` share a partition.
+
+    Only short keys are added, so each text is sent once.
+    """
+    whole = _whole(text)
+    keys = {free_name(df, "_head"): F.substring(whole, 1, HEAD), free_name(df, "_hash"): F.xxhash64(whole), free_name(df, "_deal"): deal}
+    return df.withColumns(keys).repartitionByRange(*keys), list(keys)
 
 
 def _dealt(id_col: str) -> Column:
@@ -46,12 +53,13 @@ def mark_copies(df: DataFrame, id_col: str = "doc_id", text: str = "text", keep:
     text are alike in this, too).  Null ids lose against any other; if all
     copies have a null id, ``keep_id`` is null and they all stay.
     """
-    run = Window.partitionBy(*_KEY, "_text").orderBy(_first(id_col, keep))
+    sorted_rows, keys = _by_content(df.select(id_col, text), text, _dealt(id_col))
+    run = Window.partitionBy(*keys, _whole(text)).orderBy(_first(id_col, keep))
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = _by_content(df.select(id_col, text), text, _dealt(id_col)).select(
+    runs = sorted_rows.select(
         F.col(id_col),
-        F.sha2("_text", 256).alias("text_sha256"),
-        "_deal",
+        F.sha2(_whole(text), 256).alias("text_sha256"),
+        F.col(keys[-1]).alias("_deal"),
         F.row_number().over(run).alias("_place"),
         F.count(F.lit(1)).over(whole).alias("_size"),
     )
@@ -75,7 +83,9 @@ def drop_copies(df: DataFrame, id_col: str = "doc_id", text: str = "text", keep:
     both id and text, any one stays.  Null counts as empty text; null ids lose.
     """
     columns = df.columns
-    run = Window.partitionBy(*_KEY, "_text").orderBy(_first(id_col, keep))
     for deal in (_dealt(id_col), F.lit(0)):
-        df = _by_content(df, text, deal).withColumn("_place", F.row_number().over(run)).where("_place = 1").select(*columns)
+        rows, keys = _by_content(df, text, deal)
+        run = Window.partitionBy(*keys, _whole(text)).orderBy(_first(id_col, keep))
+        place = free_name(rows, "_place")
+        df = rows.withColumn(place, F.row_number().over(run)).where(F.col(place) == 1).select(*columns)
     return df
