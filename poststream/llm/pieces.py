@@ -12,6 +12,7 @@ import re
 from functools import lru_cache
 
 import ahocorasick
+import pyarrow as pa
 import sentencepiece
 
 SPACE = "▁"  # how the vocabulary writes a space
@@ -35,6 +36,7 @@ class Pieces:
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
         # Control pieces have no text; an unknown one shows as SentencePiece writes it.
         self.text |= {i: " ⁇ ".encode() if model.is_unknown(i) else b"" for i in ids if i not in self.text}
+        self.table = pa.array([self.text[i] for i in ids], pa.binary())
         # Every end of a piece; the score is None where it isn't a piece itself.
         self.ends = {p[i:]: self.scores.get(p[i:]) for p in self.ids for i in range(len(p))}
         self.byte_score = min(self.scores.values()) - 1000

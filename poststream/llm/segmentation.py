@@ -18,6 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from poststream.llm.arrow import add_columns
@@ -159,13 +160,18 @@ def encode(df: DataFrame, model_file: str, count: int = 2, text: str = "text") -
 
 
 def decode(df: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
-    """Add ``decoded``: the text that each list of piece ids stands for; null ids are an empty text.
+    """Add ``decoded``: the text that each list of piece ids stands for; a null list is an empty text, a null id nothing.
 
     All rows and other columns stay; a column named ``decoded`` is replaced.
     """
 
     def compute(lists: pa.Array) -> dict[str, pa.Array]:
-        vocabulary = pieces(model_file)
-        return {"decoded": pa.array([vocabulary.decode(own or []) for own in lists.to_pylist()], pa.string())}
+        offsets = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()]).astype(np.int32)
+        spelled = pc.fill_null(pieces(model_file).table.take(lists.flatten()), b"")
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), spelled), b"")
+        try:
+            return {"decoded": joined.cast(pa.string())}
+        except pa.ArrowInvalid:  # some ids spell broken UTF-8
+            return {"decoded": pa.array([own.decode(errors="replace") for own in joined.to_pylist()], pa.string())}
 
     return add_columns(df, ids, "decoded string", compute)
