@@ -25,12 +25,13 @@ import json
 import logging
 import zlib
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poststream.functions import text
-from poststream.operators.common import bounded_broadcast
+from poststream.operators.common import bounded_broadcast, with_value
 
 _log = logging.getLogger(__name__)
 
@@ -158,12 +159,12 @@ def _token_score(pol: Column, subj: Column, mult: Column, negated: Column) -> tu
 def opinion_tokens(found: Column) -> Column:
     """``array<struct<i, p, s>>``: the place of every opinion token and its integer weights.
 
-    ``found`` holds the lexicon entry (or null) of every token.  It must be a
-    column reference, not the lookup itself: the lambdas index into it for
-    every opinion token.
+    ``found`` holds the lexicon entry (or null) of every token.  It is computed
+    once: the lambdas index into it for every opinion token, and Spark may put the
+    lookups themselves in place of a column, which takes time by the square of a text's length.
     """
 
-    def weigh(x: Column) -> Column:
+    def weigh(found: Column, x: Column) -> Column:
         before, earlier = F.get(found, x["i"] - 1), F.get(found, x["i"] - 2)
         intensity = before["intensity"]
         negated = F.coalesce(before["negator"], F.lit(False)) | (intensity.isNotNull() & F.coalesce(earlier["negator"], F.lit(False)))
@@ -172,8 +173,11 @@ def opinion_tokens(found: Column) -> Column:
         )
         return F.struct(x["i"].alias("i"), p.alias("p"), s.alias("s"))
 
-    indexed = F.transform(found, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
-    return F.transform(F.filter(indexed, lambda x: x["e"]["polarity"].isNotNull()), weigh)
+    def weighed(found: Column) -> Column:
+        indexed = F.transform(found, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
+        return F.transform(F.filter(indexed, lambda x: x["e"]["polarity"].isNotNull()), partial(weigh, found))
+
+    return with_value(found, weighed)
 
 
 def score_sums(found: Column) -> Column:
@@ -186,6 +190,16 @@ def score_sums(found: Column) -> Column:
     )
 
 
+def sums_and_unknown(tokens: Column, lexicon: Lexicon) -> Column:
+    """``struct<sums, unknown>``: the ``score_sums`` of a text's tokens, and the different ones that equal no usable term."""
+
+    def both(tokens: Column, found: Column) -> Column:
+        unknown = F.array_distinct(F.filter(tokens, lambda t, i: F.get(found, i).isNull()))
+        return F.struct(score_sums(found).alias("sums"), unknown.alias("unknown"))
+
+    return with_value(tokens, lambda tokens: with_value(F.transform(tokens, lexicon.find), partial(both, tokens)))
+
+
 def score(df: DataFrame, lexicon: Lexicon, word_col: str = "word") -> DataFrame:
     """Append polarity, polarity_score and subjectivity.
 

@@ -2,6 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from poststream.functions import text
+from poststream.operators import sentiment as scoring
 from poststream.plans import feed, log, sentiment
 
 
@@ -39,3 +43,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir, capsys):
     plan = _plan(log.key_skew_report(spark, small_dir), capsys, "formatted")
     schema = re.search(r"ReadSchema: (struct<[^\n]*>)", plan).group(1)
     assert "key" in schema and "value" not in schema
+
+
+def test_words_are_looked_up_once(spark, capsys):
+    entries = spark.createDataFrame([("good", "opinion", 70, 60, None)], "term string, kind string, polarity long, subjectivity long, intensity long")
+    lexicon = scoring.load_lexicon(entries)
+    texts = spark.range(3).select(F.col("id").cast("string").alias("word"))
+    assert _plan(texts.select(scoring.sums_and_unknown(text.tokens(F.col("word")), lexicon).alias("read")), capsys).count("crc32") == 1
