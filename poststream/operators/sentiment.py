@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poststream.functions import text
-from poststream.operators.common import bounded_broadcast, with_value
+from poststream.operators.common import bounded_broadcast, evaluate_once, with_value
 
 _log = logging.getLogger(__name__)
 
@@ -216,12 +216,17 @@ def score(df: DataFrame, lexicon: Lexicon, word_col: str = "word") -> DataFrame:
 def term_weights(df: DataFrame, lexicon: Lexicon, word_col: str = "word") -> DataFrame:
     """One row per opinion token: the input columns, ``term``, its weight ``p`` and the text's ``opinions``.
 
-    A text's polarity score is the sum of ``p / (20000 * opinions)`` over its rows.
+    A text's polarity score is the sum of ``p / (20000 * opinions)`` over its rows.  One more row for each text,
+    with a null term and no weight, lets texts be counted in the same pass.
     """
-    tokens = df.withColumn("_tokens", text.tokens(F.col(word_col)))
-    hits = tokens.withColumn("_hits", opinion_tokens(F.transform("_tokens", lexicon.find)))
-    each = hits.select(*df.columns, "_tokens", F.size("_hits").alias("opinions"), F.explode("_hits").alias("_hit"))
-    return each.select(*df.columns, F.get("_tokens", F.col("_hit.i")).alias("term"), F.col("_hit.p").alias("p"), "opinions")
+
+    def weights(tokens: Column) -> Column:
+        hits = F.transform(opinion_tokens(F.transform(tokens, lexicon.find)), lambda h: F.struct(F.get(tokens, h["i"]).alias("term"), h["p"].alias("p")))
+        return F.array_append(hits, F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).cast("bigint").alias("p")))
+
+    hits = evaluate_once(df, with_value(text.tokens(F.col(word_col)), weights), "_hits")
+    each = hits.select(*df.columns, (F.size("_hits") - 1).alias("opinions"), F.explode("_hits").alias("_hit"))
+    return each.select(*df.columns, "_hit.term", "_hit.p", "opinions")
 
 
 def opinion_term_occurrences(df: DataFrame, lexicon: DataFrame, word_col: str = "word") -> DataFrame:

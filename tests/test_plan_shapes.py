@@ -50,3 +50,4 @@ def test_words_are_looked_up_once(spark, capsys):
     lexicon = scoring.load_lexicon(entries)
     texts = spark.range(3).select(F.col("id").cast("string").alias("word"))
     assert _plan(texts.select(scoring.sums_and_unknown(text.tokens(F.col("word")), lexicon).alias("read")), capsys).count("crc32") == 1
+    assert _plan(scoring.term_weights(texts, lexicon), capsys).count("crc32") == 1
