@@ -12,7 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from pyspark.sql.types import StructType
 
 # Centres that move less than this, relative to their largest component, have moved by rounding only.
 TOLERANCE = 1e-12
+# Vectors that a task computes with at a time.
+MATRIX_ROWS = 1_000
 PARTIAL = "label long, size long, total array<double>, cost double, farthest array<double>, away double"
 
 
@@ -35,8 +39,26 @@ class Fit(NamedTuple):
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    """Vectors of equal length as the rows of a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    """Vectors of equal length, given as lists or as Spark ML vectors, as the rows of a matrix."""
+    if not pa.types.is_struct(column.type):
+        return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    kinds, sizes, indices, values = column.flatten()
+    counts = values.value_lengths().to_numpy()
+    sparse = kinds.to_numpy() == 0
+    rows = np.repeat(np.arange(len(column)), counts)
+    places = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    places[sparse[rows]] = indices.flatten().to_numpy()
+    found = np.zeros((len(column), max(pc.max(sizes).as_py() or 0, counts[~sparse].max(initial=0))))
+    found[rows, places] = values.flatten().to_numpy()
+    return found
+
+
+def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Parts of the batches, each with its ``features`` as a matrix; the parts are small, so that several copies take little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), MATRIX_ROWS):
+            part = batch.slice(start, MATRIX_ROWS)
+            yield part, matrix(part.column("features"))
 
 
 def squared_distances(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -49,8 +71,7 @@ def _measure(points: DataFrame, centers: np.ndarray) -> Fit:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list] = {}
-        for batch in batches:
-            vectors = matrix(batch.column(0))
+        for _, vectors in matrices(batches):
             away = squared_distances(vectors, centers)
             labels, away = away.argmin(1), away.min(1)
             for label in np.unique(labels).tolist():
@@ -112,14 +133,17 @@ def grow(points: DataFrame, fit: Fit | None = None) -> Fit | None:
 
 
 def assign(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Add ``label``, the number of the nearest centre (the smaller one of equals), and its Euclidean ``distance``."""
-    others = [f for f in points.schema.fields if f.name not in ("label", "distance")]
+    """Add ``label``, the number of the nearest centre (the smaller one of equals), and its Euclidean ``distance``.
+
+    Spark ML vectors, which Arrow can't give back, are left out of the result; arrays stay.
+    """
+    others = [f for f in points.schema.fields if f.name not in ("label", "distance") and not isinstance(f.dataType, VectorUDT)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            away = squared_distances(matrix(batch.column("features")), centers)
+        for part, vectors in matrices(batches):
+            away = squared_distances(vectors, centers)
             found = [pa.array(away.argmin(1).astype(np.int32)), pa.array(np.sqrt(away.min(1)))]
-            rest = batch.select([f.name for f in others])
+            rest = part.select([f.name for f in others])
             yield pa.RecordBatch.from_arrays([*rest.columns, *found], [*rest.schema.names, "label", "distance"])
 
     return points.mapInArrow(run, StructType(others + StructType.fromDDL("label int, distance double").fields))
@@ -134,8 +158,7 @@ def silhouettes(points: DataFrame, fits: list[Fit]) -> list[float]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(len(fits)), 0
-        for batch in batches:
-            vectors = matrix(batch.column(0))
+        for _, vectors in matrices(batches):
             rows += len(vectors)
             each = np.arange(len(vectors))
             for i, fit in enumerate(fits):
