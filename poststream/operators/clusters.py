@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from itertools import count
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,20 @@ def require_finite(points: DataFrame) -> None:
 
 def has_distinct(df: DataFrame, n: int) -> bool:
     """True when ``df.features`` holds at least ``n`` distinct vectors."""
-    return df.select("features").distinct().limit(n).count() >= n
+    return df.select(F.xxhash64("features")).distinct().limit(n).count() >= n
+
+
+def without_zeros(points: DataFrame, width: int) -> DataFrame:
+    """Arrays of ``width`` numbers as Spark ML vectors, which leave out zeros where that is shorter."""
+    size = {"ml_attr": {"num_attrs": width}}
+    vector = points.select("*", array_to_vector("features").alias("_v", metadata=size)).drop("features")
+    return VectorAssembler(inputCols=["_v"], outputCol="features").transform(vector).drop("_v")
+
+
+def _vector(points: DataFrame) -> Column:
+    """``features`` as a Spark ML vector."""
+    features = F.col("features")
+    return features if isinstance(points.schema["features"].dataType, VectorUDT) else array_to_vector(features)
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -129,7 +143,7 @@ def lloyd(points: DataFrame, seeds: DataFrame, group: Sequence[str] = ()):
 
 def fit_global(points: DataFrame, k: int = K, seed: int = SEED) -> kmeans.Fit:
     """One fit of all points: Spark ML k-means, refined until every row is nearest its own cluster's mean."""
-    vector = points.select(array_to_vector("features").alias("_v"))
+    vector = points.select(_vector(points).alias("_v"))
     model = KMeans(featuresCol="_v", k=k, seed=seed, maxIter=MODEL_STEPS).fit(vector)
     return kmeans.refine(points, model.clusterCenters())
 
@@ -165,7 +179,7 @@ def pca_projection(points: DataFrame, k: int = 2):
     Components are unit vectors flipped so their largest-magnitude element is
     positive; ``project(df)`` adds ``x`` and ``y`` as uncentred dot products.
     """
-    vec = points.select(array_to_vector("features").alias("v"))
+    vec = points.select(_vector(points).alias("v"))
     model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
     pc = model.pc.toArray()
     signs = []
@@ -178,7 +192,7 @@ def pca_projection(points: DataFrame, k: int = 2):
     explained = [float(v) for v in model.explainedVariance.toArray()]
 
     def project(df: DataFrame) -> DataFrame:
-        out = model.setInputCol("_v").setOutputCol("_p").transform(df.withColumn("_v", array_to_vector("features")))
+        out = model.setInputCol("_v").setOutputCol("_p").transform(df.withColumn("_v", _vector(df)))
         arr = vector_to_array(F.col("_p"))
         return out.withColumn("x", arr[0] * signs[0]).withColumn("y", arr[1] * signs[1]).drop("_v", "_p")
 

@@ -45,7 +45,7 @@ def cluster_points(points: DataFrame) -> DataFrame:
         return points.sparkSession.createDataFrame([], EMPTY_POINTS)
     points, fit = found
     _, _, project = clusters.pca_projection(points)
-    return project(kmeans.assign(points, fit.centers)).select(*POSITION, "x", "y", "label")
+    return kmeans.assign(project(points), fit.centers).select(*POSITION, "x", "y", "label")
 
 
 def cluster_pass_vectors(spark: SparkSession, data_dir: str, hashtag: str | None = None) -> DataFrame:
@@ -212,4 +212,5 @@ def cluster_pass_text(spark: SparkSession, data_dir: str) -> DataFrame:
     vecs = embed_messages(spark, data_dir).select(
         *POSITION, F.col("features").cast("array<double>").alias("features")
     )
-    return cluster_points(vecs)
+    # A message has few words, so nearly all its numbers are zero.
+    return cluster_points(clusters.without_zeros(vecs, embedding.WIDTH))

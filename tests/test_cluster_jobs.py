@@ -5,6 +5,7 @@ from datetime import date, datetime
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -234,3 +235,19 @@ def test_history_of_a_stored_hashtag(spark, odd_dir):
     count = len(_vectors(odd_dir).keys() & keys)
     last = max((r.day for r in rows), default=None)
     assert sum(r.size for r in rows if r.day == last) == (count if rows else 0)
+
+
+def test_vectors_without_zeros_are_the_same_vectors(spark):
+    rows = [(i, [float(i % 7 == j) * i for j in range(12)] if i % 3 else [1.0 + i + j for j in range(12)]) for i in range(2500)]
+    arrays = spark.createDataFrame(rows, "id int, features array<double>").coalesce(1)
+    short = grouped.without_zeros(arrays, 12)
+    centers = np.array([rows[1][1], rows[3][1], rows[2499][1]])
+    want = {r.id: (r.label, r.distance) for r in kmeans.assign(arrays, centers).collect()}
+    assert {r.id: (r.label, r.distance) for r in kmeans.assign(short, centers).collect()} == want and len(want) == 2500
+
+    def sizes(batches):
+        for _, vectors in kmeans.matrices(batches):
+            yield pa.RecordBatch.from_pydict({"rows": [len(vectors)], "same": [vectors.shape[1] == 12]})
+
+    found = short.select("features").mapInArrow(sizes, "rows long, same boolean").collect()
+    assert max(r.rows for r in found) <= 1000 and sum(r.rows for r in found) == 2500 and all(r.same for r in found)
