@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by their kind."""
+    """Replace personal data and secrets by their kind, as learnt from all of these documents."""
     return private_data.redact(docs, private_data.fit_span_model(docs))
 
 
