op2_boosted_private_spans: search texts for private data only where a match is possible

Symptom: Finding private data took 1,321 CPU seconds per GB of documents (JVM 1,306), although few texts hold any.
Evidence: Each of the seven patterns read every text twice, once for the matches and once to split the text for their places; those for e-mail addresses and long tokens tried every word and took over half of the time.
Fix: Texts are split only if they have a match, a quick test comes before the two slow patterns, and the patterns for numbers look for a digit first; the spans found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1124 -> 355 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 75 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9480 -> 2194 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 201 -> 37 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 494 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -26,16 +26,23 @@ from poststream.operators.common import with_value
 KINDS = ["email", "ip", "card", "phone", "secret"]
 # Possessive forms and look-behinds give the leftmost matches in linear time:
 # a match starts where its run of characters does, or where the last one ended.
+# A look-ahead comes first where it rejects most places at once.
 RULES = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 GENERATORS = {
-    "card": r"(?<![0-9])[0-9]{12,19}(?![0-9])",
-    "phone": r"(?<![0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
-    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{20,}+",
+    "card": r"(?=[0-9])(?<![0-9])[0-9]{12,19}(?![0-9])",
+    "phone": r"(?=[(0-9])(?<![0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}+[0-9])[A-Za-z0-9_+/-]{20,}+",
+}
+# Quick tests for the slow patterns, which try every word: a text that fails has no match.
+# Long tokens are looked for from their first digit on, as most words have none.
+HINTS = {
+    "email": "@",
+    "secret": r"[0-9][A-Za-z0-9_+/-]*+(?<=[A-Za-z0-9_+/-]{20})",
 }
 # Tokens whose issuer marks them as keys.
 KEY_FORMATS = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
@@ -52,18 +59,27 @@ TREES, DEPTH = 8, 3
 PRECISION = 0.95
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Successive matches with their start and end in code points."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+def matches(text: Column, pattern: str, hint: str | None = None) -> Column:
+    """Successive matches with their start and end in code points.
+
+    Only texts in which ``hint`` is found are searched, and only those with a match are split to place it.
+    """
     empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string>>")
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    if hint:
+        values = F.when(~text.rlike(hint), F.array().cast("array<string>")).otherwise(values)
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("found"))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda state: state["found"])
-    return F.filter(found, lambda m: m["value"].isNotNull())
+    def placed(values: Column) -> Column:
+        pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
+        found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda state: state["found"])
+        return F.when(F.size(values) == 0, empty).otherwise(F.filter(found, lambda m: m["value"].isNotNull()))
+
+    return with_value(values, placed)
 
 
 def luhn(digits: Column) -> Column:
@@ -100,7 +116,7 @@ def _spans(kind: str, found: Column) -> Column:
 
 def rule_spans(text: Column) -> Column:
     """Spans (start, kind as a place in ``KINDS``, end) that the strict rules find."""
-    own = [_spans(k, F.filter(matches(text, p), partial(_valid, k))) for k, p in RULES.items()]
+    own = [_spans(k, F.filter(matches(text, p, HINTS.get(k)), partial(_valid, k))) for k, p in RULES.items()]
     return F.array_sort(F.concat(*own))
 
 
@@ -136,7 +152,7 @@ def candidates(text: Column) -> Column:
 
     # The last ten digits of the document's international numbers: their form without country code.
     international = F.transform(F.regexp_extract_all(text, F.lit(RULES["phone"]), F.lit(0)), lambda n: F.right(_digits(n), F.lit(10)))
-    found = {k: F.transform(matches(text, p), placed) for k, p in GENERATORS.items()}
+    found = {k: F.transform(matches(text, p, HINTS.get(k)), placed) for k, p in GENERATORS.items()}
     return with_value(international, lambda numbers: F.concat(*(F.transform(f, partial(described, k, numbers)) for k, f in found.items())))
 
 
@@ -193,7 +209,7 @@ def fit_span_model(df: DataFrame, text: str = "text") -> SpanModel | None:
     Without both kinds of cases, or if no threshold is good enough, there is no model.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    docs = df.select(whole.alias("t")).where(F.col("t").rlike("|".join(GENERATORS[k] for k in ("phone", "secret"))))
+    docs = df.select(whole.alias("t")).where(F.col("t").rlike(GENERATORS["phone"]) | F.col("t").rlike(HINTS["secret"]))
     certain = F.filter(candidates(F.col("t")), lambda c: (c["kind"] != KINDS.index("card")) & c["known"].isNotNull())
     held_out = (F.pmod("key", F.lit(4)) == 0).alias("held_out")
     rows = (
