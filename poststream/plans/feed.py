redelivered_posts: shuffle a digest instead of whole posts

Symptom: Finding redelivered posts wrote and read 126 MB of shuffle over 26 MB of feed lines, about five times the input.
Evidence: The exchange that removes copies of a line carried the body and the whole parsed envelope, and the one by post carried the smallest and largest body, though bodies are only compared.
Fix: The job names what it needs of a line before copies are removed: the post's id, the time of arrival and the body's SHA-256.
Effect: at 1 GB of input CPU 291 -> 314 s, shuffle 1.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 319 -> 84 MB; at 6 GB of input CPU 1048 -> 747 s, shuffle 7.84 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 554 -> 403 MB; with hot keys, at 1 GB of input CPU 361 -> 256 s, shuffle 1.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 319 -> 84 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poststream.functions import times
@@ -13,16 +15,21 @@ from poststream.schemas import LINE, POSITION
 from poststream.sources import tables
 
 
-def parsed_lines(spark: SparkSession, data_dir: str, with_body: bool = False) -> DataFrame:
+def parsed_lines(
+    spark: SparkSession, data_dir: str, with_body: bool = False, columns: Sequence[Column | str] | None = None
+) -> DataFrame:
     """Distinct landed lines with their parsed envelope ``env``.
 
     Bodies are parsed map-side, once per stored row; copies are then removed
     by line, which keeps later filters above the deduplication so nothing is
-    parsed twice.  The raw body is carried only when a job needs it.
+    parsed twice.  The raw body is carried only when a job needs it.  A job that
+    needs little of a line names it in ``columns``: they are computed before the
+    copies are removed and replace all columns but those that identify the line.
     """
     parsed = feed.parse_envelopes(tables.feed_lines(spark, data_dir))
-    cols = [*LINE, "received_at", "env"] + (["body"] if with_body else [])
-    return parsed.select(*cols).dropDuplicates(LINE)
+    if columns is None:
+        columns = ["received_at", "env"] + (["body"] if with_body else [])
+    return parsed.select(*LINE, *columns).dropDuplicates(LINE)
 
 
 def watched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,15 +145,22 @@ def feed_daily_tag_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts the feed delivered on two or more lines."""
-    parsed = parsed_lines(spark, data_dir, with_body=True).where(F.col("env.has_data") & F.col("env.post_id").isNotNull())
+    """Posts the feed delivered on two or more lines.
+
+    Bodies are only compared, so their SHA-256 is carried in their place.
+    """
+    e = F.col("env")
+    post_id = F.when(e["has_data"], e["post_id"]).alias("post_id")
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
     return (
-        parsed.groupBy(F.col("env.post_id").alias("post_id"))
+        parsed_lines(spark, data_dir, columns=[F.col("received_at"), post_id, digest])
+        .where(F.col("post_id").isNotNull())
+        .groupBy("post_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
-            (F.min("body") == F.max("body")).alias("same_body"),
+            (F.min("digest") == F.max("digest")).alias("same_body"),
         )
         .where(F.col("deliveries") >= 2)
     )

@@ -2,10 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from poststream import schemas
 from poststream.plans import clusters, feed, index, log, sentiment
 from tests import brute, model
 
@@ -98,6 +99,22 @@ def test_redelivered_and_fanout(spark, d):
     assert got == dict(hist)
 
 
+def test_redelivered_posts_with_copies_and_missing_values(spark, tmp_path):
+    # The posts are made up for the test.
+    at = [datetime(2026, 5, 4, h, tzinfo=timezone.utc) for h in range(4)]
+    one, other, no_id = '{"data":{"id":"1","text":"a"}}', '{"data":{"id":"1","text":"b"}}', '{"data":{"text":"c"}}'
+    rows = [
+        ("f", 1, at[0], one), ("f", 1, at[0], one), ("f", 2, at[3], other), ("f", None, at[1], one),  # a copy, and a line without number
+        ("g", 1, at[1], one.replace("1", "2")), ("g", 2, None, one.replace("1", "2")), (None, 1, None, one.replace("1", "2")),
+        ("g", 3, at[1], one.replace("1", "3")), ("g", 3, at[1], one.replace("1", "3")),
+        ("h", 1, at[0], no_id), ("h", 2, at[0], no_id), ("h", 3, at[0], None), ("h", 4, at[0], ""), ("h", 5, at[0], '{"errors":[]}'),
+    ]
+    spark.createDataFrame(rows, schemas.FEED_LINES).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    got = {r.post_id: (r.deliveries, r.first_received_at and _utc(r.first_received_at), r.last_received_at and _utc(r.last_received_at), r.same_body)
+           for r in feed.redelivered_posts(spark, str(tmp_path)).collect()}
+    assert got == {1: (3, at[0], at[3], False), 2: (3, at[1], at[1], True)}
+
+
 def test_authors_cooccurrence_candidates(spark, d):
     counts = defaultdict(set)
     tags_of = defaultdict(set)

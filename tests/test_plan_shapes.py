@@ -39,6 +39,12 @@ def test_scoring_adds_no_shuffle(spark, small_dir, capsys):
     assert _shuffles(scored) == _shuffles(cleaned)
 
 
+def test_bodies_that_are_only_compared_are_not_shuffled(spark, small_dir, capsys):
+    plan = _plan(feed.redelivered_posts(spark, small_dir), capsys)
+    carried = re.findall(r"partial_first\((\w+)#", plan)
+    assert sorted(set(carried)) == ["digest", "post_id", "received_at"]
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir, capsys):
     plan = _plan(log.key_skew_report(spark, small_dir), capsys, "formatted")
     schema = re.search(r"ReadSchema: (struct<[^\n]*>)", plan).group(1)
